@@ -1,0 +1,13 @@
+"""Index of the reference SQL statements kept beside each plan module."""
+
+from __future__ import annotations
+
+
+def reference_queries() -> dict[str, str]:
+    """Query name -> DuckDB SQL stating its result over the raw tables."""
+    from netlens.plans import correlation_sql
+
+    return {
+        "resolve_incident_cis": correlation_sql.RESOLVE_INCIDENT_CIS_SQL,
+        "build_incident_correlation": correlation_sql.INCIDENT_CORRELATION_SQL,
+    }
