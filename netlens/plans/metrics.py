@@ -17,21 +17,25 @@ Marts and their metrics:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.timeutil import MICROS_PER_HOUR, floor_to, epoch_micros, from_epoch_micros, iso_week_start
 
-SIMPLE: dict[str, Column] = {
-    "device_count": F.count_distinct("device_id"),
-    "peak_utilization": F.max("peak_utilization_pct_out"),
-    "total_errors": F.sum("total_errors"),
-    "incident_count": F.count("incident_number"),
-    "resolved_incident_count": F.count(F.when(~F.col("is_open"), F.col("incident_number"))),
-    "total_minutes_to_resolve": F.sum(F.coalesce(F.col("minutes_to_resolve"), F.lit(0).cast("long"))),
-    "incidents_during_change_window": F.sum(F.when(F.col("opened_during_change_window"), 1).otherwise(0)).cast(
-        "long"
-    ),
+# Simple metrics: name -> builder of its aggregate Column (built on use, so
+# importing this module needs no active session).
+SIMPLE: dict[str, Callable[[], Column]] = {
+    "device_count": lambda: F.count_distinct("device_id"),
+    "peak_utilization": lambda: F.max("peak_utilization_pct_out"),
+    "total_errors": lambda: F.sum("total_errors"),
+    "incident_count": lambda: F.count("incident_number"),
+    "resolved_incident_count": lambda: F.count(F.when(~F.col("is_open"), F.col("incident_number"))),
+    "total_minutes_to_resolve": lambda: F.sum(F.coalesce(F.col("minutes_to_resolve"), F.lit(0).cast("long"))),
+    "incidents_during_change_window": lambda: F.sum(
+        F.when(F.col("opened_during_change_window"), 1).otherwise(0)
+    ).cast("long"),
 }
 
 RATIOS: dict[str, tuple[str, str]] = {
@@ -94,7 +98,7 @@ def query_metrics(
     if where is not None:
         df = df.where(where)
     simple = _needed_simple(metrics)
-    agg = df.groupBy(*by).agg(*[SIMPLE[m].alias(m) for m in simple])
+    agg = df.groupBy(*by).agg(*[SIMPLE[m]().alias(m) for m in simple])
     out = []
     for m in metrics:
         if m in RATIOS:
@@ -111,7 +115,7 @@ def gap_filled_hourly(mart: DataFrame, spine: DataFrame, metric: str = "peak_uti
     Hours without mart rows appear with a NULL value and ``hour_has_data`` false.
     """
     hourly = mart.groupBy(F.col("metric_hour").alias("date_hour")).agg(
-        SIMPLE[metric].alias(metric), F.lit(True).alias("hour_has_data")
+        SIMPLE[metric]().alias(metric), F.lit(True).alias("hour_has_data")
     )
     bounds = mart.agg(F.min("metric_hour").alias("_lo"), F.max("metric_hour").alias("_hi"))
     hours = spine.join(bounds, (F.col("date_hour") >= F.col("_lo")) & (F.col("date_hour") <= F.col("_hi"))).select(
