@@ -71,6 +71,15 @@ def _seq(lo: Column, hi_exclusive: Column, width: int) -> Column:
     )
 
 
+def _tag_level(level: int):
+    """One-argument lambda for ``transform`` (a second argument would receive the index)."""
+
+    def tag(bucket: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), bucket.alias("bucket"))
+
+    return tag
+
+
 def decompose(a: Column, b: Column, widths: tuple[int, ...]) -> Column:
     """Aligned buckets covering ``[a, b)`` (epoch micros) level by level.
 
@@ -91,9 +100,7 @@ def decompose(a: Column, b: Column, widths: tuple[int, ...]) -> Column:
             buckets = F.when(
                 pc < pf, F.concat(_seq(c, pc, w), _seq(pf, f, w))
             ).otherwise(_seq(c, f, w))
-        parts.append(
-            F.transform(buckets, lambda x, level=level: F.struct(F.lit(level).alias("level"), x.alias("bucket")))
-        )
+        parts.append(F.transform(buckets, _tag_level(level)))
         prev = (c, f)
     return F.flatten(F.array(*parts))
 
