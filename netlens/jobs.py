@@ -679,24 +679,41 @@ def unique_combination_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_all_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All 73 declared tests plus the resolution-rate gate, with failing rows per test."""
+    """All 73 declared tests plus the resolution-rate gate, with failing rows per test.
+
+    The derived models are built once into the run folder and the tests read
+    the stored tables, so no test recomputes the resolver or a mart.
+    """
+    run = new_run_dir(spark, "check_all_data_tests")
     s = Staged(spark, base_dir)
     rel = _raw_relations(spark, base_dir)
     for name in staging.STAGING_MODELS:
         rel[name] = s.model(name)
-    hourly = rollup.interface_hourly(s.polls)
-    dim = rollup.device_dimension(s.device, s.site, s.interface)
-    resolved = resolver.resolve_incidents(s.incident, s.device)
+
+    def built(name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(run, name)
+        write_table(df, path)
+        return spark.read.parquet(path)
+
+    resolved = built("resolve_incident_cis", resolver.resolve_incidents(s.incident, s.device))
+    hourly = built("build_interface_hourly", rollup.interface_hourly(s.polls))
+    dim = built("build_device_dimension", rollup.device_dimension(s.device, s.site, s.interface))
+    scoped = correlation.in_scope_from_resolved(resolved, s.incident)
     rel.update(
         {
             "resolve_incident_cis": resolved,
             "build_interface_hourly": hourly,
             "build_device_dimension": dim,
-            "build_interface_performance": rollup.interface_performance(hourly, s.interface, dim),
-            "build_incident_correlation": correlation.incident_correlation(
-                s.incident, s.device, s.interface, s.polls, s.syslog, s.change
+            "build_interface_performance": built(
+                "build_interface_performance", rollup.interface_performance(hourly, s.interface, dim)
+            ),
+            "build_incident_correlation": built(
+                "build_incident_correlation",
+                correlation.incident_correlation(
+                    s.incident, s.device, s.interface, s.polls, s.syslog, s.change, DEFAULTS, scoped
+                ),
             ),
-            "build_time_spine": time_spine(spark, _poll_anchor(spark, base_dir)),
+            "build_time_spine": built("build_time_spine", time_spine(spark, _poll_anchor(spark, base_dir))),
         }
     )
     declared = checks.declared_checks(rel)

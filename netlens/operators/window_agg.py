@@ -14,7 +14,9 @@ per level, plus two sub-finest-width edges. Buckets join the pre-aggregates on
 equality (one row per bucket and split group, however dense the key is);
 only events in the two edges are compared with the window bounds. All
 partials are then merged per window. The result is exact: every event inside
-the window is counted once.
+the window is counted once. Events whose coarsest bucket no window touches are
+dropped by a semi-join before any of this, so sparse windows over a large
+event table shuffle only the events near them.
 
 Measures are *mergeable*: ``count``, ``sum``, ``max`` or ``min`` of a column
 expression. Averages and other ratios are formed by the caller from merged
@@ -151,6 +153,29 @@ def window_aggregate(
     for k in key:
         ev = ev.where(F.col(k).isNotNull())
 
+    win = windows.select(
+        *window_id,
+        *key,
+        epoch_micros(window_start).alias("_a"),
+        epoch_micros(window_end).alias("_b"),
+    ).where(F.col("_a").isNotNull() & F.col("_b").isNotNull() & (F.col("_a") < F.col("_b")))
+    for k in key:
+        win = win.where(F.col(k).isNotNull())
+
+    # Only events in a coarsest bucket that some window overlaps can count.
+    # A semi-join on (key, coarse bucket) drops all other events before they
+    # are exploded and shuffled; the bucket list grows with the windows, not
+    # with the events.
+    coarse = widths[0]
+    touched = win.select(
+        *key, F.explode(_seq(floor_to(F.col("_a"), coarse), ceil_to(F.col("_b"), coarse), coarse)).alias("_cb")
+    ).distinct()
+    ev = (
+        ev.withColumn("_cb", floor_to(F.col("_us"), coarse))
+        .join(touched, [*key, "_cb"], "left_semi")
+        .drop("_cb")
+    )
+
     def partials(prefix: str = "_m") -> list[Column]:
         return [_PARTIAL[m.kind](F.col(f"{prefix}{i}")).alias(f"_p{i}") for i, m in enumerate(measures)]
 
@@ -165,15 +190,6 @@ def window_aggregate(
         .agg(*partials())
     )
 
-    win = windows.select(
-        *window_id,
-        *key,
-        epoch_micros(window_start).alias("_a"),
-        epoch_micros(window_end).alias("_b"),
-    ).where(F.col("_a").isNotNull() & F.col("_b").isNotNull() & (F.col("_a") < F.col("_b")))
-    for k in key:
-        win = win.where(F.col(k).isNotNull())
-
     # Whole buckets: equality join against the pre-aggregates.
     win_buckets = win.select(*window_id, *key, F.inline(decompose(F.col("_a"), F.col("_b"), widths)))
     from_buckets = win_buckets.join(pre, [*key, "level", "bucket"]).select(
