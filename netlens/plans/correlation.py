@@ -108,7 +108,15 @@ def precursor_telemetry(
     With ``lookbacks`` the windows of several lengths are computed in one pass
     and the output gains a leading ``lookback_hours`` column.
     """
+    # Windows are expanded to the device's monitored interfaces, so raw polls
+    # are pruned and pre-aggregated per interface without first joining every
+    # poll to the interface table (one uplink holds a large share of polls).
     monitored = staged_interfaces.where(F.col("is_monitored")).select("interface_id", "device_id")
+    windows = (
+        _lookback_windows(incidents, lookbacks, lookback_hours)
+        .join(monitored, "device_id")
+        .withColumn("_window_interface", F.col("interface_id"))
+    )
     polls = staged_polls.select(
         "interface_id",
         "metric_ts",
@@ -118,7 +126,7 @@ def precursor_telemetry(
         "latency_ms_p95",
         "packet_loss_pct",
         "poll_status",
-    ).join(monitored, "interface_id")
+    )
     measures = [
         Measure("util_sum", "sum", F.col("utilization_pct_out")),
         Measure("util_n", "count", F.col("utilization_pct_out")),
@@ -131,14 +139,13 @@ def precursor_telemetry(
     wid = (["lookback_hours"] if lookbacks is not None else []) + ["incident_number"]
     per_interface = window_aggregate(
         polls,
-        _lookback_windows(incidents, lookbacks, lookback_hours),
-        key=["device_id"],
+        windows,
+        key=["interface_id"],
         event_ts="metric_ts",
-        window_id=wid,
+        window_id=[*wid, "_window_interface"],
         window_start="_start",
         window_end="opened_ts",
         measures=measures,
-        split_by=["interface_id"],
     )
     util_n = F.sum("util_n")
     return per_interface.groupBy(*wid).agg(
