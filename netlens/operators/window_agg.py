@@ -25,6 +25,7 @@ sums and counts.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,10 +39,15 @@ from netlens.functions.timeutil import (
     epoch_micros,
     floor_to,
 )
+from netlens.sources.lake import checkpoint_root
 
 # Bucket ladder for lookbacks of whole hours: 1 h, 5 min, 30 s.
 LOOKBACK_WIDTHS = (MICROS_PER_HOUR, 5 * MICROS_PER_MINUTE, 30 * MICROS_PER_SECOND)
 
+# Rows of (key, coarse bucket) pruning list broadcast to the event scan at
+# most (about 50 MB); longer lists take a shuffled semi-join.
+PRUNE_BROADCAST_LIMIT = 1_000_000
+
 _MERGE = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
 _PARTIAL = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
 
@@ -73,6 +79,14 @@ def _seq(lo: Column, hi_exclusive: Column, width: int) -> Column:
     )
 
 
+def _ts_between(ts: Column, data_type, lo_us: int, hi_us: int) -> Column:
+    """``lo <= ts < hi`` with both bounds as timestamp literals of the column's type."""
+    epoch = dt.datetime(1970, 1, 1)
+    lo = (epoch + dt.timedelta(microseconds=lo_us)).isoformat(sep=" ")
+    hi = (epoch + dt.timedelta(microseconds=hi_us)).isoformat(sep=" ")
+    return (ts >= F.lit(lo).cast(data_type)) & (ts < F.lit(hi).cast(data_type))
+
+
 def _tag_level(level: int):
     """One-argument lambda for ``transform`` (a second argument would receive the index)."""
 
@@ -128,6 +142,7 @@ def window_aggregate(
     measures: list[Measure],
     split_by: list[str] = (),
     widths: tuple[int, ...] = LOOKBACK_WIDTHS,
+    prune_broadcast_limit: int | None = PRUNE_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Merge measures of events with equal key and ``start <= ts < end``.
 
@@ -136,6 +151,10 @@ def window_aggregate(
     split_by: event columns kept apart in the output (one row per window and
     split value that has at least one event).
 
+    prune_broadcast_limit: most (key, coarse bucket) rows of the pruning list
+    that may be broadcast to the event scan; ``None`` leaves the semi-join to
+    the planner without materialising the list first.
+
     Returns ``window_id + split_by + [m.name for m in measures]``, with only
     windows that hold at least one event. Rows with a NULL key or time never
     match.
@@ -147,6 +166,7 @@ def window_aggregate(
     ev = events.select(
         *key,
         *split_by,
+        F.col(event_ts).alias("_ts"),
         epoch_micros(event_ts).alias("_us"),
         *[m.expr.alias(f"_m{i}") for i, m in enumerate(measures)],
     ).where(F.col("_us").isNotNull())
@@ -170,10 +190,27 @@ def window_aggregate(
     touched = win.select(
         *key, F.explode(_seq(floor_to(F.col("_a"), coarse), ceil_to(F.col("_b"), coarse), coarse)).alias("_cb")
     ).distinct()
+    if prune_broadcast_limit:
+        # Materialise the bucket list once (a reliable checkpoint, which also
+        # cuts its lineage) and broadcast it only when its measured size is
+        # within the limit; otherwise the semi-join shuffles as usual.
+        checkpoint_root(events.sparkSession)
+        touched = touched.checkpoint(eager=True)
+        stats = touched.agg(F.count(F.lit(1)).alias("n"), F.min("_cb").alias("lo"), F.max("_cb").alias("hi")).first()
+        if stats["n"] == 0:
+            ev = ev.where(F.lit(False))
+        else:
+            # The overall time span as literals reaches the parquet scan as
+            # pushed filters, so date-partitioned or time-sorted event tables
+            # skip files and row groups outside it.
+            span = _ts_between(F.col("_ts"), events.schema[event_ts].dataType, stats["lo"], stats["hi"] + coarse)
+            ev = ev.where(span)
+        if stats["n"] <= prune_broadcast_limit:
+            touched = F.broadcast(touched)
     ev = (
         ev.withColumn("_cb", floor_to(F.col("_us"), coarse))
         .join(touched, [*key, "_cb"], "left_semi")
-        .drop("_cb")
+        .drop("_cb", "_ts")
     )
 
     def partials(prefix: str = "_m") -> list[Column]:
