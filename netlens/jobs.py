@@ -248,6 +248,12 @@ def build_incident_correlation(spark: SparkSession, base_dir: str, params: Param
     return stored
 
 
+def incident_device_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per in-scope incident, its device's health samples in the hour before it opened."""
+    s = Staged(spark, base_dir)
+    return correlation.incident_device_health(s.incident, s.device, s.health)
+
+
 def correlation_lookback_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precursor context for lookbacks of 1, 2 and 4 hours in one pass."""
     s = Staged(spark, base_dir)

@@ -194,6 +194,71 @@ def precursor_syslog(
     )
 
 
+HEALTH_COLUMNS = [
+    "health_samples_prior_window",
+    "peak_cpu_pct_prior_window",
+    "peak_memory_pct_prior_window",
+    "peak_temperature_c_prior_window",
+    "fan_alert_samples_prior_window",
+]
+
+# Fan states that count as a hardware alert.
+FAN_ALERT_STATES = ("degraded", "failed")
+
+
+def precursor_device_health(
+    incidents: DataFrame,
+    staged_health: DataFrame,
+    lookback_hours: int = DEFAULTS.lookback_hours,
+) -> DataFrame:
+    """Per incident, its device's health samples in the lookback window.
+
+    Sample count, peak CPU, memory and temperature, and samples whose fan was
+    degraded or failed; incidents without samples are absent.
+    """
+    measures = [
+        Measure("health_samples_prior_window", "count", F.lit(1)),
+        Measure("peak_cpu_pct_prior_window", "max", F.col("cpu_pct")),
+        Measure("peak_memory_pct_prior_window", "max", F.col("memory_pct")),
+        Measure("peak_temperature_c_prior_window", "max", F.col("temperature_c")),
+        Measure(
+            "fan_alert_samples_prior_window",
+            "count",
+            F.when(F.col("fan_state").isin(list(FAN_ALERT_STATES)), F.lit(1)),
+        ),
+    ]
+    out = window_aggregate(
+        staged_health.select("device_id", "metric_ts", "cpu_pct", "memory_pct", "temperature_c", "fan_state"),
+        _lookback_windows(incidents, None, lookback_hours),
+        key=["device_id"],
+        event_ts="metric_ts",
+        window_id=["incident_number"],
+        window_start="_start",
+        window_end="opened_ts",
+        measures=measures,
+    )
+    return out.select(
+        "incident_number",
+        F.col("health_samples_prior_window").cast("long").alias("health_samples_prior_window"),
+        "peak_cpu_pct_prior_window",
+        "peak_memory_pct_prior_window",
+        "peak_temperature_c_prior_window",
+        F.col("fan_alert_samples_prior_window").cast("long").alias("fan_alert_samples_prior_window"),
+    )
+
+
+def incident_device_health(
+    staged_incidents: DataFrame,
+    staged_devices: DataFrame,
+    staged_health: DataFrame,
+    params: Params = DEFAULTS,
+) -> DataFrame:
+    """One row per in-scope incident with its device's health before it opened (NULLs when none)."""
+    inc = in_scope_incidents(staged_incidents, staged_devices, params.severities)
+    health = precursor_device_health(inc, staged_health, params.lookback_hours)
+    return inc.select("incident_number", "device_id", "opened_ts").join(health, "incident_number", "left")
+
+
 def change_overlap(incidents: DataFrame, staged_devices: DataFrame, staged_changes: DataFrame) -> DataFrame:
     """Per incident, alphabetical maxima of the changes whose window contains its opening.
 

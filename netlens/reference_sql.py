@@ -10,4 +10,5 @@ def reference_queries() -> dict[str, str]:
     return {
         "resolve_incident_cis": correlation_sql.RESOLVE_INCIDENT_CIS_SQL,
         "build_incident_correlation": correlation_sql.INCIDENT_CORRELATION_SQL,
+        "incident_device_health": correlation_sql.INCIDENT_DEVICE_HEALTH_SQL,
     }

@@ -7,7 +7,7 @@ from conftest import assert_rows_equal, duck, duck_rows, rows_of
 from netlens.config import Params
 from netlens.plans import correlation
 from netlens.plans.context import Staged
-from netlens.plans.correlation_sql import CORRELATION_CTES, INCIDENT_CORRELATION_SQL
+from netlens.plans.correlation_sql import CORRELATION_CTES, INCIDENT_CORRELATION_SQL, INCIDENT_DEVICE_HEALTH_SQL
 
 
 def _mart(spark, base_dir, params=Params()):
@@ -43,3 +43,10 @@ def test_one_row_per_in_scope_incident(spark, table_dir):
     scoped = correlation.in_scope_incidents(s.incident, s.device)
     mart = _mart(spark, table_dir)
     assert mart.count() == scoped.count() == mart.select("incident_number").distinct().count()
+
+
+def test_device_health_matches_sql(spark, table_dir):
+    s = Staged(spark, table_dir)
+    cols = ["incident_number", "device_id", "opened_ts", *correlation.HEALTH_COLUMNS]
+    got = rows_of(correlation.incident_device_health(s.incident, s.device, s.health), cols)
+    assert_rows_equal(got, duck_rows(duck(table_dir), INCIDENT_DEVICE_HEALTH_SQL, cols))
