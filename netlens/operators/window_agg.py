@@ -187,15 +187,15 @@ def window_aggregate(
     # are exploded and shuffled; the bucket list grows with the windows, not
     # with the events.
     coarse = widths[0]
+    if prune_broadcast_limit:
+        # Store the windows once (a reliable checkpoint that also cuts their
+        # lineage), so sizing the bucket list does not recompute them.
+        checkpoint_root(events.sparkSession)
+        win = win.checkpoint(eager=True)
     touched = win.select(
         *key, F.explode(_seq(floor_to(F.col("_a"), coarse), ceil_to(F.col("_b"), coarse), coarse)).alias("_cb")
     ).distinct()
     if prune_broadcast_limit:
-        # Materialise the bucket list once (a reliable checkpoint, which also
-        # cuts its lineage) and broadcast it only when its measured size is
-        # within the limit; otherwise the semi-join shuffles as usual.
-        checkpoint_root(events.sparkSession)
-        touched = touched.checkpoint(eager=True)
         stats = touched.agg(F.count(F.lit(1)).alias("n"), F.min("_cb").alias("lo"), F.max("_cb").alias("hi")).first()
         if stats["n"] == 0:
             ev = ev.where(F.lit(False))
@@ -205,6 +205,7 @@ def window_aggregate(
             # skip files and row groups outside it.
             span = _ts_between(F.col("_ts"), events.schema[event_ts].dataType, stats["lo"], stats["hi"] + coarse)
             ev = ev.where(span)
+        # Broadcast only a bucket list of measured, bounded size.
         if stats["n"] <= prune_broadcast_limit:
             touched = F.broadcast(touched)
     ev = (
