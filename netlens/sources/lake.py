@@ -67,10 +67,13 @@ def write_table(
 
     Partitioning by a date column lets later reads and upserts prune to the
     touched days; sorting within partitions tightens parquet min/max stats.
+    Rows are clustered with a rebalance hint rather than a plain repartition:
+    adaptive execution splits a large date over several tasks (several files)
+    and merges small ones, so one busy day never lands in a single task.
     """
     out = df
     if partition_by:
-        out = out.repartition(partition_by)
+        out = out.hint("rebalance", partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode(mode)
