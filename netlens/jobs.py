@@ -489,7 +489,10 @@ def upsert_device_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
         return rows.withColumn("_bucket", F.pmod(F.xxhash64("device_id"), F.lit(INVENTORY_BUCKETS)))
 
     write_table(export_at(bounds["lo"]), target, "_bucket")
-    upsert_table(spark, target, export_at(bounds["hi"]), ["device_id"], "_bucket", os.path.join(run, "work"))
+    upsert_table(
+        spark, target, export_at(bounds["hi"]), ["device_id"], "_bucket", os.path.join(run, "work"),
+        key_determines_partition=True,
+    )
     return spark.read.parquet(target).select(*INVENTORY_COLUMNS)
 
 

@@ -32,10 +32,21 @@ def _ntz(value: dt.datetime):
 
 
 def stored_max(spark: SparkSession, path: str, column: str):
-    """High-water mark of a stored table, or None when absent or empty."""
+    """High-water mark of a stored table, or None when absent or empty.
+
+    Parquet aggregate pushdown is switched on for this one query, so the
+    maximum comes from file footer statistics where the type allows it
+    instead of a scan of the whole column.
+    """
     if not table_exists(spark, path):
         return None
-    return spark.read.parquet(path).agg(F.max(column)).first()[0]
+    key = "spark.sql.parquet.aggregatePushdown"
+    previous = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return spark.read.parquet(path).agg(F.max(column)).first()[0]
+    finally:
+        spark.conf.set(key, previous)
 
 
 def refresh_interface_hourly(
@@ -54,7 +65,8 @@ def refresh_interface_hourly(
     cutoff = high - dt.timedelta(hours=reprocess_hours)
     recent = rollup.interface_hourly(staged_polls.where(F.col("metric_ts") >= _ntz(cutoff)))
     touched = upsert_table(
-        spark, target, recent, ["interface_id", "metric_hour"], "metric_date", work_dir, ["metric_hour", "interface_id"]
+        spark, target, recent, ["interface_id", "metric_hour"], "metric_date", work_dir, ["metric_hour", "interface_id"],
+        key_determines_partition=True,
     )
     return {"mode": "incremental", "cutoff": cutoff, "partitions": touched}
 
@@ -85,7 +97,8 @@ def refresh_interface_performance(
     hourly = rollup.interface_hourly(staged_polls.where(F.col("metric_ts") >= _ntz(cutoff)))
     recent = rollup.interface_performance(hourly, staged_interfaces, dimension)
     touched = upsert_table(
-        spark, target, recent, ["interface_id", "metric_hour"], "metric_date", work_dir, ["metric_hour", "interface_id"]
+        spark, target, recent, ["interface_id", "metric_hour"], "metric_date", work_dir, ["metric_hour", "interface_id"],
+        key_determines_partition=True,
     )
     return {"mode": "incremental", "cutoff": cutoff, "partitions": touched}
 

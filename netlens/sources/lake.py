@@ -106,12 +106,18 @@ def upsert_table(
     partition_by: str,
     staging_dir: str,
     sort_within: list[str] | None = None,
+    key_determines_partition: bool = False,
 ) -> list:
     """Merge ``updates`` into the partitioned table at ``path`` on ``keys``.
 
     Only partitions holding an update, or holding an existing row whose key
     is updated (a key that moved to another date), are rewritten. Returns the
     list of rewritten partition values. An absent table is created.
+
+    ``key_determines_partition``: the partition value is a function of the
+    key (an hour key in a date partition, a hash bucket of the key), so no
+    key can move and the existing table is read only in the touched
+    partitions instead of being searched for moved keys.
     """
     staged_updates = os.path.join(staging_dir, "updates")
     updates.write.mode("overwrite").parquet(staged_updates)
@@ -122,8 +128,10 @@ def upsert_table(
         return [r[0] for r in upd.select(partition_by).distinct().collect()]
 
     existing = spark.read.parquet(path)
-    moved = existing.join(upd.select(*keys), keys, "left_semi").select(partition_by)
-    touched = [r[0] for r in upd.select(partition_by).union(moved).distinct().collect()]
+    touched_rows = upd.select(partition_by)
+    if not key_determines_partition:
+        touched_rows = touched_rows.union(existing.join(upd.select(*keys), keys, "left_semi").select(partition_by))
+    touched = [r[0] for r in touched_rows.distinct().collect()]
     if not touched:
         return []
     in_touched = existing.where(F.col(partition_by).isin(touched))

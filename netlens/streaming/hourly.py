@@ -99,6 +99,7 @@ def stream_hourly_rollup(
             "metric_date",
             os.path.join(work_dir, f"batch-{batch_id}"),
             ["metric_hour", "interface_id"],
+            key_determines_partition=True,
         )
 
     stream = hourly_windows(read_poll_stream(spark, source_folder, file_glob, max_files_per_trigger))
@@ -134,6 +135,7 @@ def stream_performance_mart(
             "metric_date",
             os.path.join(work_dir, f"batch-{batch_id}"),
             ["metric_hour", "interface_id"],
+            key_determines_partition=True,
         )
 
     stream = hourly_windows(read_poll_stream(spark, source_folder, file_glob, max_files_per_trigger))
