@@ -17,7 +17,8 @@ def source_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema (no inference).
 
-    ``fmt`` is ``parquet`` or ``csv`` (header row, ISO timestamps). Parquet
+    ``fmt`` is ``parquet`` or ``csv`` (header row, ISO timestamps, quoted
+    fields may span lines, outer spaces kept). Parquet
     scans keep column pruning and filter pushdown because the schema is
     declared up front and matches the files.
     """
@@ -27,9 +28,14 @@ def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parqu
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
+        # Outer spaces in keys are data (they are what staging cleans), and
+        # pasted logs carry line breaks inside quoted fields.
         return (
             reader.option("header", True)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("multiLine", True)
             .option("mode", "PERMISSIVE")
             .csv(path)
         )
