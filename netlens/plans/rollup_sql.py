@@ -1,0 +1,74 @@
+"""Reference SQL (DuckDB dialect) for the hourly rollup, device dimension and
+performance mart, over the raw tables registered as views under their names.
+
+The batch, incremental and streaming forms of each product must all equal
+these statements once every poll has been processed.
+"""
+
+# One row per (interface, hour) holding at least one poll.
+INTERFACE_HOURLY_SQL = """
+select interface_id,
+       date_trunc('hour', metric_ts) as metric_hour,
+       cast(metric_ts as date) as metric_date,
+       cast(count(*) as bigint) as poll_count,
+       cast(count(*) filter (where poll_status <> 'ok') as bigint) as failed_poll_count,
+       avg(utilization_pct_in) as avg_utilization_pct_in,
+       avg(utilization_pct_out) as avg_utilization_pct_out,
+       max(utilization_pct_out) as peak_utilization_pct_out,
+       cast(sum(in_errors + out_errors) as bigint) as total_errors,
+       cast(sum(in_discards + out_discards) as bigint) as total_discards,
+       avg(latency_ms_p50) as avg_latency_ms_p50,
+       max(latency_ms_p95) as peak_latency_ms_p95,
+       max(packet_loss_pct) as peak_packet_loss_pct
+from interface_metric_5m
+group by 1, 2, 3
+"""
+
+# Per device id seen in the interface table: all and monitored interfaces.
+INTERFACE_COUNTS_SQL = """
+select device_id,
+       cast(count(*) as bigint) as interface_count,
+       cast(count(*) filter (where is_monitored) as bigint) as monitored_interface_count
+from interface
+group by 1
+"""
+
+# Every device with site attributes and zero-filled interface counts.
+DEVICE_DIMENSION_SQL = (
+    """
+with counts as ("""
+    + INTERFACE_COUNTS_SQL
+    + """)
+select d.device_id, lower(trim(d.hostname, ' ')) as hostname, lower(trim(d.fqdn, ' ')) as fqdn,
+       d.device_class, d.vendor, d.model, d.environment, d.owning_team, d.lifecycle_state, d.install_date,
+       d.site_code, s.city as site_city, s.region as site_region, s.country as site_country,
+       s.tier as site_tier, s.timezone as site_timezone,
+       coalesce(c.interface_count, 0) as interface_count,
+       coalesce(c.monitored_interface_count, 0) as monitored_interface_count,
+       coalesce(c.monitored_interface_count, 0) > 0 as is_monitored_device
+from device d
+left join site s on s.site_code = d.site_code
+left join counts c on c.device_id = d.device_id
+"""
+)
+
+# The hourly rollup with interface, device and site context; rows whose
+# interface or device is unknown drop out.
+INTERFACE_PERFORMANCE_SQL = (
+    """
+with hourly as ("""
+    + INTERFACE_HOURLY_SQL
+    + """),
+dim as ("""
+    + DEVICE_DIMENSION_SQL
+    + """)
+select h.interface_id, h.metric_hour, h.metric_date, i.device_id, i.if_name as interface_name,
+       i.speed_mbps, i.circuit_id, d.hostname, d.device_class, d.vendor, d.environment, d.owning_team,
+       d.site_code, d.site_region, h.poll_count, h.failed_poll_count, h.avg_utilization_pct_in,
+       h.avg_utilization_pct_out, h.peak_utilization_pct_out, h.total_errors, h.total_discards,
+       h.avg_latency_ms_p50, h.peak_latency_ms_p95, h.peak_packet_loss_pct
+from hourly h
+join interface i on i.interface_id = h.interface_id
+join dim d on d.device_id = i.device_id
+"""
+)

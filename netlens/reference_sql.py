@@ -5,9 +5,17 @@ from __future__ import annotations
 
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result over the raw tables."""
-    from netlens.plans import correlation_sql
+    from netlens.plans import correlation_sql, rollup_sql
 
     return {
+        "interface_counts": rollup_sql.INTERFACE_COUNTS_SQL,
+        "build_interface_hourly": rollup_sql.INTERFACE_HOURLY_SQL,
+        "refresh_interface_hourly": rollup_sql.INTERFACE_HOURLY_SQL,
+        "stream_interface_hourly": rollup_sql.INTERFACE_HOURLY_SQL,
+        "build_device_dimension": rollup_sql.DEVICE_DIMENSION_SQL,
+        "build_interface_performance": rollup_sql.INTERFACE_PERFORMANCE_SQL,
+        "refresh_interface_performance": rollup_sql.INTERFACE_PERFORMANCE_SQL,
+        "stream_interface_performance": rollup_sql.INTERFACE_PERFORMANCE_SQL,
         "resolve_incident_cis": correlation_sql.RESOLVE_INCIDENT_CIS_SQL,
         "build_incident_correlation": correlation_sql.INCIDENT_CORRELATION_SQL,
         "incident_device_health": correlation_sql.INCIDENT_DEVICE_HEALTH_SQL,

@@ -15,32 +15,9 @@ from pyspark.sql import functions as F
 
 from netlens.plans import correlation, incremental, rollup
 from netlens.plans.context import Staged
+from netlens.plans.rollup_sql import DEVICE_DIMENSION_SQL, INTERFACE_HOURLY_SQL, INTERFACE_PERFORMANCE_SQL
 from netlens.streaming.hourly import stream_hourly_rollup
 
-HOURLY_SQL = """
-select interface_id, date_trunc('hour', metric_ts) as metric_hour, cast(metric_ts as date) as metric_date,
-       count(*) as poll_count,
-       count(*) filter (where poll_status <> 'ok') as failed_poll_count,
-       avg(utilization_pct_in) as avg_utilization_pct_in,
-       avg(utilization_pct_out) as avg_utilization_pct_out,
-       max(utilization_pct_out) as peak_utilization_pct_out,
-       sum(in_errors + out_errors) as total_errors,
-       sum(in_discards + out_discards) as total_discards,
-       avg(latency_ms_p50) as avg_latency_ms_p50,
-       max(latency_ms_p95) as peak_latency_ms_p95,
-       max(packet_loss_pct) as peak_packet_loss_pct
-from interface_metric_5m group by all
-"""
-
-DIMENSION_SQL = """
-select d.device_id, s.region as site_region,
-       coalesce(c.n, 0) as interface_count, coalesce(c.m, 0) as monitored_interface_count
-from device d
-left join site s using (site_code)
-left join (select device_id, count(*) as n, count(*) filter (where is_monitored) as m
-           from interface group by 1) c using (device_id)
-"""
-
 
 def _scratch() -> str:
     return tempfile.mkdtemp(prefix="netlens-rollup-")
@@ -48,15 +25,23 @@ def _scratch() -> str:
 
 def test_hourly_rollup_matches_sql(spark, table_dir):
     got = rows_of(rollup.interface_hourly(Staged(spark, table_dir).polls), rollup.HOURLY_COLUMNS)
-    want = duck_rows(duck(table_dir), HOURLY_SQL, rollup.HOURLY_COLUMNS)
+    want = duck_rows(duck(table_dir), INTERFACE_HOURLY_SQL, rollup.HOURLY_COLUMNS)
     assert_rows_equal(got, want)
 
 
 def test_device_dimension_matches_sql(spark, table_dir):
     s = Staged(spark, table_dir)
-    cols = ["device_id", "site_region", "interface_count", "monitored_interface_count"]
+    cols = rollup.DIMENSION_COLUMNS
     got = rows_of(rollup.device_dimension(s.device, s.site, s.interface), cols)
-    assert_rows_equal(got, duck_rows(duck(table_dir), DIMENSION_SQL, cols))
+    assert_rows_equal(got, duck_rows(duck(table_dir), DEVICE_DIMENSION_SQL, cols))
+
+
+def test_performance_mart_matches_sql(spark, table_dir):
+    s = Staged(spark, table_dir)
+    dim = rollup.device_dimension(s.device, s.site, s.interface)
+    mart = rollup.interface_performance(rollup.interface_hourly(s.polls), s.interface, dim)
+    cols = rollup.PERFORMANCE_COLUMNS
+    assert_rows_equal(rows_of(mart, cols), duck_rows(duck(table_dir), INTERFACE_PERFORMANCE_SQL, cols))
 
 
 def _split_at_first_day(spark, s):
