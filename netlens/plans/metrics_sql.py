@@ -1,0 +1,138 @@
+"""Reference SQL (DuckDB dialect) for the metric queries and diagnostic reports.
+
+Each statement reads the marts as stated by the mart statements (raw tables
+registered as views under their names). Ratios divide group totals and give
+NULL on a zero denominator.
+"""
+
+from netlens.plans.correlation_sql import INCIDENT_CORRELATION_SQL, RESOLVE_INCIDENT_CIS_SQL
+from netlens.plans.rollup_sql import DEVICE_DIMENSION_SQL, INTERFACE_PERFORMANCE_SQL
+
+
+def _over(sources: dict[str, str], body: str) -> str:
+    ctes = ",\n".join(f"{name} as ({sql})" for name, sql in sources.items())
+    return f"with {ctes}\n{body}"
+
+
+MART = {"mart": INCIDENT_CORRELATION_SQL}
+MART_AND_DIM = {"mart": INCIDENT_CORRELATION_SQL, "dim": DEVICE_DIMENSION_SQL}
+
+DEVICE_COUNT_BY_REGION_CLASS_SQL = _over(
+    {"dim": DEVICE_DIMENSION_SQL},
+    "select site_region, device_class, cast(count(distinct device_id) as bigint) as device_count "
+    "from dim group by 1, 2",
+)
+
+PEAK_UTILIZATION_BY_REGION_DAY_SQL = _over(
+    {"perf": INTERFACE_PERFORMANCE_SQL},
+    "select site_region, metric_date, max(peak_utilization_pct_out) as peak_utilization from perf group by 1, 2",
+)
+
+TOTAL_ERRORS_BY_TEAM_CLASS_SQL = _over(
+    {"perf": INTERFACE_PERFORMANCE_SQL},
+    "select owning_team, device_class, cast(sum(total_errors) as bigint) as total_errors from perf group by 1, 2",
+)
+
+INCIDENT_COUNT_BY_METHOD_SEVERITY_SQL = _over(
+    MART,
+    "select match_method, incident_severity, cast(count(incident_number) as bigint) as incident_count "
+    "from mart group by 1, 2",
+)
+
+RESOLVED_INCIDENT_COUNT_BY_GROUP_SQL = _over(
+    MART,
+    "select assignment_group, cast(count(incident_number) filter (where not is_open) as bigint) "
+    "as resolved_incident_count from mart group by 1",
+)
+
+TOTAL_MINUTES_TO_RESOLVE_BY_SEVERITY_SQL = _over(
+    MART,
+    "select incident_severity, cast(sum(coalesce(minutes_to_resolve, 0)) as bigint) as total_minutes_to_resolve "
+    "from mart group by 1",
+)
+
+INCIDENTS_DURING_CHANGE_WINDOW_BY_DAY_SQL = _over(
+    MART,
+    "select opened_date, cast(sum(case when opened_during_change_window then 1 else 0 end) as bigint) "
+    "as incidents_during_change_window from mart group by 1",
+)
+
+MEAN_TIME_TO_RESOLVE_BY_SITE_REGION_SQL = _over(
+    MART_AND_DIM,
+    "select d.site_region, "
+    "cast(sum(coalesce(m.minutes_to_resolve, 0)) as double) "
+    "/ nullif(count(m.incident_number) filter (where not m.is_open), 0) as mean_time_to_resolve "
+    "from mart m left join dim d on d.device_id = m.device_id group by 1",
+)
+
+PCT_INCIDENTS_DURING_CHANGE_WINDOW_BY_WEEK_SQL = _over(
+    MART,
+    "select cast(date_trunc('week', opened_ts) as timestamp) as week_start, "
+    "cast(sum(case when opened_during_change_window then 1 else 0 end) as double) "
+    "/ nullif(count(incident_number), 0) as pct_incidents_during_change_window from mart group by 1",
+)
+
+INCIDENT_METRICS_BY_DEVICE_CLASS_SQL = _over(
+    MART_AND_DIM,
+    """select d.device_class,
+       cast(count(m.incident_number) as bigint) as incident_count,
+       cast(count(m.incident_number) filter (where not m.is_open) as bigint) as resolved_incident_count,
+       cast(sum(coalesce(m.minutes_to_resolve, 0)) as bigint) as total_minutes_to_resolve,
+       cast(sum(coalesce(m.minutes_to_resolve, 0)) as double)
+           / nullif(count(m.incident_number) filter (where not m.is_open), 0) as mean_time_to_resolve,
+       cast(sum(case when m.opened_during_change_window then 1 else 0 end) as double)
+           / nullif(count(m.incident_number), 0) as pct_incidents_during_change_window
+from mart m left join dim d on d.device_id = m.device_id
+group by 1""",
+)
+
+MEAN_TIME_TO_RESOLVE_PROD_BY_TEAM_SQL = _over(
+    MART_AND_DIM,
+    """select d.owning_team,
+       cast(count(m.incident_number) as bigint) as incident_count,
+       cast(sum(coalesce(m.minutes_to_resolve, 0)) as double)
+           / nullif(count(m.incident_number) filter (where not m.is_open), 0) as mean_time_to_resolve
+from mart m join dim d on d.device_id = m.device_id
+where d.environment = 'prod'
+group by 1""",
+)
+
+PEAK_UTILIZATION_HOURLY_GAP_FILLED_SQL = _over(
+    {"perf": INTERFACE_PERFORMANCE_SQL},
+    """select h.date_hour, p.peak_utilization, p.date_hour is not null as hour_has_data
+from (select unnest(generate_series(min(metric_hour), max(metric_hour), interval 1 hour)) as date_hour
+      from perf) h
+left join (select metric_hour as date_hour, max(peak_utilization_pct_out) as peak_utilization
+           from perf group by 1) p using (date_hour)""",
+)
+
+RESOLUTION_SUMMARY_SQL = _over(
+    {"resolved": RESOLVE_INCIDENT_CIS_SQL},
+    """select cast(count(*) as bigint) as incidents, cast(count(device_id) as bigint) as resolved,
+       round(100.0 * count(device_id) / nullif(count(*), 0), 2) as pct,
+       cast(count(*) - count(device_id) as bigint) as unresolved
+from resolved""",
+)
+
+TIER_BREAKDOWN_SQL = _over(
+    {"resolved": RESOLVE_INCIDENT_CIS_SQL},
+    """select match_method, cast(count(*) as bigint) as n,
+       round(100.0 * count(*) / sum(count(*)) over (), 2) as pct
+from resolved group by 1""",
+)
+
+TELEMETRY_COVERAGE_SQL = _over(
+    MART,
+    """select cast(count(*) as bigint) as rows_total,
+       cast(count(peak_util_out_prior_window) as bigint) as with_telemetry,
+       round(100.0 * count(peak_util_out_prior_window) / nullif(count(*), 0), 1) as pct_with_telemetry
+from mart""",
+)
+
+PRECURSOR_SIGNAL_SQL = _over(
+    MART,
+    """select had_elevated_utilization, cast(count(*) as bigint) as incidents,
+       round(avg(avg_util_out_prior_window), 1) as avg_util,
+       round(avg(errors_prior_window), 0) as avg_errors
+from mart where peak_util_out_prior_window is not null group by 1""",
+)

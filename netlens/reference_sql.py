@@ -5,7 +5,7 @@ from __future__ import annotations
 
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result over the raw tables."""
-    from netlens.plans import correlation_sql, rollup_sql
+    from netlens.plans import correlation_sql, metrics_sql, rollup_sql
 
     return {
         "interface_counts": rollup_sql.INTERFACE_COUNTS_SQL,
@@ -19,4 +19,20 @@ def reference_queries() -> dict[str, str]:
         "resolve_incident_cis": correlation_sql.RESOLVE_INCIDENT_CIS_SQL,
         "build_incident_correlation": correlation_sql.INCIDENT_CORRELATION_SQL,
         "incident_device_health": correlation_sql.INCIDENT_DEVICE_HEALTH_SQL,
+        "device_count_by_region_class": metrics_sql.DEVICE_COUNT_BY_REGION_CLASS_SQL,
+        "peak_utilization_by_region_day": metrics_sql.PEAK_UTILIZATION_BY_REGION_DAY_SQL,
+        "total_errors_by_team_class": metrics_sql.TOTAL_ERRORS_BY_TEAM_CLASS_SQL,
+        "incident_count_by_method_severity": metrics_sql.INCIDENT_COUNT_BY_METHOD_SEVERITY_SQL,
+        "resolved_incident_count_by_group": metrics_sql.RESOLVED_INCIDENT_COUNT_BY_GROUP_SQL,
+        "total_minutes_to_resolve_by_severity": metrics_sql.TOTAL_MINUTES_TO_RESOLVE_BY_SEVERITY_SQL,
+        "incidents_during_change_window_by_day": metrics_sql.INCIDENTS_DURING_CHANGE_WINDOW_BY_DAY_SQL,
+        "mean_time_to_resolve_by_site_region": metrics_sql.MEAN_TIME_TO_RESOLVE_BY_SITE_REGION_SQL,
+        "pct_incidents_during_change_window_by_week": metrics_sql.PCT_INCIDENTS_DURING_CHANGE_WINDOW_BY_WEEK_SQL,
+        "incident_metrics_by_device_class": metrics_sql.INCIDENT_METRICS_BY_DEVICE_CLASS_SQL,
+        "mean_time_to_resolve_prod_by_team": metrics_sql.MEAN_TIME_TO_RESOLVE_PROD_BY_TEAM_SQL,
+        "peak_utilization_hourly_gap_filled": metrics_sql.PEAK_UTILIZATION_HOURLY_GAP_FILLED_SQL,
+        "resolution_summary": metrics_sql.RESOLUTION_SUMMARY_SQL,
+        "tier_breakdown": metrics_sql.TIER_BREAKDOWN_SQL,
+        "telemetry_coverage": metrics_sql.TELEMETRY_COVERAGE_SQL,
+        "precursor_signal": metrics_sql.PRECURSOR_SIGNAL_SQL,
     }
