@@ -1,0 +1,60 @@
+"""Reference SQL (DuckDB dialect) for the nine staging views: one row out per raw row in."""
+
+STAGE_SITE_SQL = """
+select site_code, city, region, country, tier as site_tier, timezone as site_timezone from site
+"""
+
+STAGE_DEVICE_SQL = """
+select device_id, lower(trim(hostname, ' ')) as hostname, lower(trim(fqdn, ' ')) as fqdn, device_class, vendor,
+       model, site_code, environment, owning_team, lifecycle_state, install_date, last_modified_ts
+from device
+"""
+
+STAGE_INTERFACE_SQL = """
+select interface_id, device_id, if_name as interface_name, nullif(trim(if_description, ' '), '') as interface_description,
+       speed_mbps, is_monitored, circuit_id
+from interface
+"""
+
+STAGE_INTERFACE_METRIC_SQL = """
+select interface_id, metric_ts, cast(metric_ts as date) as metric_date, in_octets, out_octets, in_errors, out_errors,
+       in_discards, out_discards, utilization_pct_in, utilization_pct_out, latency_ms_p50, latency_ms_p95,
+       packet_loss_pct, poll_status, poll_status = 'ok' as is_successful_poll
+from interface_metric_5m
+"""
+
+STAGE_DEVICE_HEALTH_SQL = """
+select device_id, metric_ts, cast(metric_ts as date) as metric_date, cpu_pct, memory_pct, temperature_c, fan_state,
+       uptime_seconds, bgp_peers_established
+from device_health_5m
+"""
+
+STAGE_SYSLOG_EVENT_SQL = """
+select event_id, device_id, event_ts, facility, severity as syslog_severity, severity <= 3 as is_critical_event,
+       mnemonic, raw_message
+from syslog_event
+"""
+
+# minutes_to_resolve counts minute boundaries crossed (date_diff semantics).
+STAGE_INCIDENT_SQL = """
+select incident_number, opened_ts, resolved_ts, closed_ts, cast(opened_ts as date) as opened_date,
+       date_diff('minute', opened_ts, resolved_ts) as minutes_to_resolve, resolved_ts is null as is_open,
+       severity as incident_severity, assignment_group, short_description, cmdb_ci as cmdb_ci_raw,
+       lower(trim(cmdb_ci, ' ')) as cmdb_ci_clean, close_code, root_cause_category, linked_change_number
+from incident
+"""
+
+STAGE_CHANGE_REQUEST_SQL = """
+select change_number, planned_start_ts, planned_end_ts, actual_start_ts, actual_end_ts,
+       coalesce(actual_start_ts, planned_start_ts) as effective_start_ts,
+       coalesce(actual_end_ts, planned_end_ts) as effective_end_ts,
+       risk as change_risk, change_type, implementer_group, outcome as change_outcome,
+       cmdb_ci as cmdb_ci_raw, lower(trim(cmdb_ci, ' ')) as cmdb_ci_clean
+from change_request
+"""
+
+STAGE_JIRA_ISSUE_SQL = """
+select issue_key, issue_type, summary, status, created_ts, resolved_ts, assignee, epic_key, component,
+       linked_incident_number
+from jira_issue
+"""

@@ -5,9 +5,32 @@ from __future__ import annotations
 
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result over the raw tables."""
-    from netlens.plans import correlation_sql, metrics_sql, rollup_sql
+    from netlens.plans import correlation_sql, metrics_sql, rollup_sql, staging_sql
 
     return {
+        "stage_site": staging_sql.STAGE_SITE_SQL,
+        "stage_device": staging_sql.STAGE_DEVICE_SQL,
+        "stage_interface": staging_sql.STAGE_INTERFACE_SQL,
+        "stage_interface_metric": staging_sql.STAGE_INTERFACE_METRIC_SQL,
+        "stage_device_health": staging_sql.STAGE_DEVICE_HEALTH_SQL,
+        "stage_syslog_event": staging_sql.STAGE_SYSLOG_EVENT_SQL,
+        "stage_incident": staging_sql.STAGE_INCIDENT_SQL,
+        "stage_change_request": staging_sql.STAGE_CHANGE_REQUEST_SQL,
+        "stage_jira_issue": staging_sql.STAGE_JIRA_ISSUE_SQL,
+        "match_exact_hostname": correlation_sql.MATCH_EXACT_HOSTNAME_SQL,
+        "match_fqdn": correlation_sql.MATCH_FQDN_SQL,
+        "match_asset_tag": correlation_sql.MATCH_ASSET_TAG_SQL,
+        "match_embedded_hostname": correlation_sql.MATCH_EMBEDDED_HOSTNAME_SQL,
+        "match_description_hostname": correlation_sql.MATCH_DESCRIPTION_HOSTNAME_SQL,
+        "all_ci_candidates": correlation_sql.ALL_CI_CANDIDATES_SQL,
+        "best_ci_match": correlation_sql.BEST_CI_MATCH_SQL,
+        "resolve_incident_cis_four_tier": correlation_sql.RESOLVE_INCIDENT_CIS_FOUR_TIER_SQL,
+        "check_resolution_rate": correlation_sql.CHECK_RESOLUTION_RATE_SQL,
+        "in_scope_incidents": correlation_sql.IN_SCOPE_INCIDENTS_SQL,
+        "precursor_telemetry": correlation_sql.PRECURSOR_TELEMETRY_SQL,
+        "precursor_syslog": correlation_sql.PRECURSOR_SYSLOG_SQL,
+        "change_overlap": correlation_sql.CHANGE_OVERLAP_SQL,
+        "correlation_lookback_sweep": correlation_sql.CORRELATION_LOOKBACK_SWEEP_SQL,
         "interface_counts": rollup_sql.INTERFACE_COUNTS_SQL,
         "build_interface_hourly": rollup_sql.INTERFACE_HOURLY_SQL,
         "refresh_interface_hourly": rollup_sql.INTERFACE_HOURLY_SQL,

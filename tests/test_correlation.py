@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from conftest import assert_rows_equal, duck, duck_rows, rows_of
 
+from netlens import jobs
 from netlens.config import Params
-from netlens.plans import correlation
+from netlens.plans import correlation, correlation_sql
 from netlens.plans.context import Staged
 from netlens.plans.correlation_sql import CORRELATION_CTES, INCIDENT_CORRELATION_SQL, INCIDENT_DEVICE_HEALTH_SQL
 
@@ -50,3 +51,28 @@ def test_device_health_matches_sql(spark, table_dir):
     cols = ["incident_number", "device_id", "opened_ts", *correlation.HEALTH_COLUMNS]
     got = rows_of(correlation.incident_device_health(s.incident, s.device, s.health), cols)
     assert_rows_equal(got, duck_rows(duck(table_dir), INCIDENT_DEVICE_HEALTH_SQL, cols))
+
+
+PIECES = [
+    "match_exact_hostname",
+    "match_fqdn",
+    "match_asset_tag",
+    "match_embedded_hostname",
+    "match_description_hostname",
+    "all_ci_candidates",
+    "best_ci_match",
+    "resolve_incident_cis_four_tier",
+    "check_resolution_rate",
+    "in_scope_incidents",
+    "precursor_telemetry",
+    "precursor_syslog",
+    "change_overlap",
+]
+
+
+def test_resolver_and_context_pieces_match_sql(spark, table_dir):
+    con = duck(table_dir)
+    for name in PIECES:
+        df = getattr(jobs, name)(spark, table_dir)
+        sql = getattr(correlation_sql, f"{name.upper()}_SQL")
+        assert_rows_equal(rows_of(df), duck_rows(con, sql, df.columns))
