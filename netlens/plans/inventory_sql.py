@@ -1,0 +1,14 @@
+"""Reference SQL (DuckDB dialect) for the keyed inventory upsert."""
+
+# The latest export upserted onto the earliest one by device_id: latest rows
+# win, devices only in the earliest export are kept. Repeated rows of one
+# device within an export are copies, so they count once.
+UPSERT_DEVICE_INVENTORY_SQL = """
+with exports as (select distinct * from device_export),
+bounds as (select min(export_ts) as lo, max(export_ts) as hi from exports),
+existing as (select e.* from exports e, bounds b where e.export_ts = b.lo),
+updates as (select e.* from exports e, bounds b where e.export_ts = b.hi)
+select * from updates
+union all
+select * from existing x where not exists (select 1 from updates u where u.device_id = x.device_id)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result over the raw tables."""
-    from netlens.plans import correlation_sql, metrics_sql, rollup_sql, staging_sql
+    from netlens.plans import correlation_sql, inventory_sql, metrics_sql, rollup_sql, staging_sql
 
     return {
         "stage_site": staging_sql.STAGE_SITE_SQL,
@@ -41,6 +41,9 @@ def reference_queries() -> dict[str, str]:
         "stream_interface_performance": rollup_sql.INTERFACE_PERFORMANCE_SQL,
         "resolve_incident_cis": correlation_sql.RESOLVE_INCIDENT_CIS_SQL,
         "build_incident_correlation": correlation_sql.INCIDENT_CORRELATION_SQL,
+        "refresh_incident_correlation": correlation_sql.INCIDENT_CORRELATION_SQL,
+        "resolve_change_cis": correlation_sql.RESOLVE_CHANGE_CIS_SQL,
+        "upsert_device_inventory": inventory_sql.UPSERT_DEVICE_INVENTORY_SQL,
         "incident_device_health": correlation_sql.INCIDENT_DEVICE_HEALTH_SQL,
         "device_count_by_region_class": metrics_sql.DEVICE_COUNT_BY_REGION_CLASS_SQL,
         "peak_utilization_by_region_day": metrics_sql.PEAK_UTILIZATION_BY_REGION_DAY_SQL,

@@ -98,3 +98,13 @@ def test_merge_rows_deletes_nothing(spark):
     existing = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     updates = spark.createDataFrame([("b", 3)], "k string, v int")
     assert rows_of(merge_rows(existing, updates, ["k"])) == [("a", 1), ("b", 3)]
+
+
+def test_upsert_job_matches_sql(spark, table_dir):
+    from conftest import assert_rows_equal, duck, duck_rows
+
+    from netlens import jobs
+    from netlens.plans.inventory_sql import UPSERT_DEVICE_INVENTORY_SQL
+
+    df = jobs.upsert_device_inventory(spark, table_dir)
+    assert_rows_equal(rows_of(df), duck_rows(duck(table_dir), UPSERT_DEVICE_INVENTORY_SQL, df.columns))

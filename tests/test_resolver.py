@@ -133,3 +133,11 @@ def test_stage_device_is_canonical(spark):
     )
     row = stage_device(raw).first()
     assert (row["hostname"], row["fqdn"]) == ("fra-rtr-000001", "fra-rtr-000001.x")
+
+
+def test_change_resolver_matches_sql(spark, table_dir):
+    from netlens.plans.correlation_sql import RESOLVE_CHANGE_CIS_SQL
+
+    s = Staged(spark, table_dir)
+    df = resolver.resolve_changes(s.change, s.device)
+    assert_rows_equal(rows_of(df), duck_rows(duck(table_dir), RESOLVE_CHANGE_CIS_SQL, df.columns))
