@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_rows_equal, duck, duck_rows, rows_of
+from frames import assert_rows_equal, duck, duck_rows, rows_of
 
 from netlens import jobs
 from netlens.config import Params

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import rows_of
+from frames import rows_of
 from pyspark.sql import functions as F
 
 from netlens.plans import inventory
@@ -101,7 +101,7 @@ def test_merge_rows_deletes_nothing(spark):
 
 
 def test_upsert_job_matches_sql(spark, table_dir):
-    from conftest import assert_rows_equal, duck, duck_rows
+    from frames import assert_rows_equal, duck, duck_rows
 
     from netlens import jobs
     from netlens.plans.inventory_sql import UPSERT_DEVICE_INVENTORY_SQL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import assert_rows_equal, duck, duck_rows, rows_of
+from frames import assert_rows_equal, duck, duck_rows, rows_of
 from pyspark.sql import functions as F
 
 from netlens import jobs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import duck
+from frames import duck
 
 from netlens.operators.quality import Check, run_checks
 from netlens.plans import checks, resolver

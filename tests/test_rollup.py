@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from conftest import assert_rows_equal, duck, duck_rows, rows_of
+from frames import assert_rows_equal, duck, duck_rows, rows_of
 from pyspark.sql import functions as F
 
 from netlens.plans import correlation, incremental, rollup

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import rows_of
+from frames import rows_of
 
 from netlens.sources.raw import read_source
 from netlens.sources.schemas import SOURCE_SCHEMAS
