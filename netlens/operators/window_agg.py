@@ -39,7 +39,7 @@ from netlens.functions.timeutil import (
     epoch_micros,
     floor_to,
 )
-from netlens.sources.lake import checkpoint_root
+from netlens.sources.lake import new_run_dir
 
 # Bucket ladder for lookbacks of whole hours: 1 h, 5 min, 30 s.
 LOOKBACK_WIDTHS = (MICROS_PER_HOUR, 5 * MICROS_PER_MINUTE, 30 * MICROS_PER_SECOND)
@@ -188,10 +188,13 @@ def window_aggregate(
     # with the events.
     coarse = widths[0]
     if prune_broadcast_limit:
-        # Store the windows once (a reliable checkpoint that also cuts their
-        # lineage), so sizing the bucket list does not recompute them.
-        checkpoint_root(events.sparkSession)
-        win = win.checkpoint(eager=True)
+        # Store the windows once as a table in the shared lake folder (which
+        # also cuts their lineage), so sizing the bucket list and the main
+        # plan both read them instead of recomputing them.
+        spark = events.sparkSession
+        stored = new_run_dir(spark, "window-lists")
+        win.write.parquet(stored)
+        win = spark.read.parquet(stored)
     touched = win.select(
         *key, F.explode(_seq(floor_to(F.col("_a"), coarse), ceil_to(F.col("_b"), coarse), coarse)).alias("_cb")
     ).distinct()
