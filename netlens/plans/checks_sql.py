@@ -1,0 +1,115 @@
+"""Reference SQL (DuckDB dialect) for the per-kind data-test reports.
+
+Each statement counts failing rows (or repeated values) per declared test over
+the raw tables registered as views under their names.
+"""
+
+from netlens.plans.correlation_sql import RESOLVE_INCIDENT_CIS_SQL
+from netlens.plans.rollup_sql import DEVICE_DIMENSION_SQL, INTERFACE_HOURLY_SQL, INTERFACE_PERFORMANCE_SQL
+
+# Source columns that must never be NULL: (table, column).
+NOT_NULL_COLUMNS = (
+    ("site", "site_code"),
+    ("device", "device_id"),
+    ("device", "hostname"),
+    ("interface", "interface_id"),
+    ("interface", "device_id"),
+    ("interface", "is_monitored"),
+    ("interface_metric_5m", "interface_id"),
+    ("interface_metric_5m", "metric_ts"),
+    ("device_health_5m", "device_id"),
+    ("syslog_event", "event_id"),
+    ("incident", "incident_number"),
+    ("incident", "opened_ts"),
+    ("change_request", "change_number"),
+    ("jira_issue", "issue_key"),
+)
+
+# Source columns whose non-NULL values must not repeat: (table, column).
+UNIQUE_COLUMNS = (
+    ("site", "site_code"),
+    ("device", "device_id"),
+    ("interface", "interface_id"),
+    ("syslog_event", "event_id"),
+    ("incident", "incident_number"),
+    ("change_request", "change_number"),
+    ("jira_issue", "issue_key"),
+)
+
+NOT_NULL_CHECKS_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, cast(count(*) filter (where {c} is null) as bigint) as failures "
+    f"from {t}"
+    for t, c in NOT_NULL_COLUMNS
+)
+
+UNIQUE_CHECKS_SQL = "\nunion all\n".join(
+    f"select '{t}' as table_name, '{c}' as column_name, cast(count(*) as bigint) as failures "
+    f"from (select {c} from {t} where {c} is not null group by 1 having count(*) > 1)"
+    for t, c in UNIQUE_COLUMNS
+)
+
+RELATIONSHIP_CHECKS_SQL = f"""
+with resolved as ({RESOLVE_INCIDENT_CIS_SQL})
+select 'device' as child_table, 'site_code' as child_column, 'site' as parent_table,
+       cast(count(*) as bigint) as failures
+from device c where c.site_code is not null and not exists (select 1 from site p where p.site_code = c.site_code)
+union all
+select 'interface', 'device_id', 'device', cast(count(*) as bigint)
+from interface c where c.device_id is not null and not exists (select 1 from device p where p.device_id = c.device_id)
+union all
+select 'resolve_incident_cis', 'device_id', 'device', cast(count(*) as bigint)
+from resolved c where c.device_id is not null and not exists (select 1 from device p where p.device_id = c.device_id)
+"""
+
+UNIQUE_COMBINATION_CHECKS_SQL = f"""
+with hourly as ({INTERFACE_HOURLY_SQL}),
+perf as ({INTERFACE_PERFORMANCE_SQL})
+select 'build_interface_hourly' as table_name, cast(count(*) as bigint) as failures
+from (select interface_id, metric_hour from hourly group by 1, 2 having count(*) > 1)
+union all
+select 'build_interface_performance', cast(count(*) as bigint)
+from (select interface_id, metric_hour from perf group by 1, 2 having count(*) > 1)
+"""
+
+ACCEPTED_VALUES_CHECKS_SQL = f"""
+with resolved as ({RESOLVE_INCIDENT_CIS_SQL})
+select 'interface_metric_5m' as table_name, 'poll_status' as column_name,
+       cast(count(*) filter (where poll_status not in ('ok', 'timeout', 'partial')) as bigint) as failures
+from interface_metric_5m
+union all
+select 'incident', 'severity', cast(count(*) filter (where severity not in ('S1', 'S2', 'S3', 'S4')) as bigint)
+from incident
+union all
+select 'change_request', 'outcome',
+       cast(count(*) filter (where outcome not in ('successful', 'backed_out', 'failed')) as bigint)
+from change_request
+union all
+select 'resolve_incident_cis', 'match_method',
+       cast(count(*) filter (where match_method not in
+           ('exact', 'fqdn', 'asset_tag', 'embedded', 'description', 'unresolved')) as bigint)
+from resolved
+"""
+
+ACCEPTED_RANGE_CHECKS_SQL = f"""
+with hourly as ({INTERFACE_HOURLY_SQL}),
+perf as ({INTERFACE_PERFORMANCE_SQL}),
+dim as ({DEVICE_DIMENSION_SQL})
+select 'interface_metric_5m' as table_name, 'utilization_pct_out' as column_name,
+       cast(count(*) filter (where utilization_pct_out < 0 or utilization_pct_out > 100) as bigint) as failures
+from interface_metric_5m
+union all
+select 'syslog_event', 'severity', cast(count(*) filter (where severity < 0 or severity > 7) as bigint)
+from syslog_event
+union all
+select 'build_interface_hourly', 'peak_utilization_pct_out',
+       cast(count(*) filter (where peak_utilization_pct_out < 0 or peak_utilization_pct_out > 100) as bigint)
+from hourly
+union all
+select 'build_interface_performance', 'peak_utilization_pct_out',
+       cast(count(*) filter (where peak_utilization_pct_out < 0 or peak_utilization_pct_out > 100) as bigint)
+from perf
+union all
+select 'build_device_dimension', 'monitored_interface_count',
+       cast(count(*) filter (where monitored_interface_count < 0) as bigint)
+from dim
+"""

@@ -5,9 +5,15 @@ from __future__ import annotations
 
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result over the raw tables."""
-    from netlens.plans import correlation_sql, inventory_sql, metrics_sql, rollup_sql, staging_sql
+    from netlens.plans import checks_sql, correlation_sql, inventory_sql, metrics_sql, rollup_sql, staging_sql
 
     return {
+        "not_null_checks": checks_sql.NOT_NULL_CHECKS_SQL,
+        "unique_checks": checks_sql.UNIQUE_CHECKS_SQL,
+        "relationship_checks": checks_sql.RELATIONSHIP_CHECKS_SQL,
+        "unique_combination_checks": checks_sql.UNIQUE_COMBINATION_CHECKS_SQL,
+        "accepted_values_checks": checks_sql.ACCEPTED_VALUES_CHECKS_SQL,
+        "accepted_range_checks": checks_sql.ACCEPTED_RANGE_CHECKS_SQL,
         "stage_site": staging_sql.STAGE_SITE_SQL,
         "stage_device": staging_sql.STAGE_DEVICE_SQL,
         "stage_interface": staging_sql.STAGE_INTERFACE_SQL,
