@@ -113,3 +113,28 @@ select 'build_device_dimension', 'monitored_interface_count',
        cast(count(*) filter (where monitored_interface_count < 0) as bigint)
 from dim
 """
+
+# Staleness of the three telemetry sources at 2026-03-16 12:00 (the fixed
+# "now" of the freshness job): whole seconds rounded down, error over 24
+# hours, warning over 12, error when a source has no time at all.
+CHECK_SOURCE_FRESHNESS_SQL = """
+with latest as (
+    select 'interface_metric_5m' as source_name, max(metric_ts) as max_loaded_at from interface_metric_5m
+    union all
+    select 'device_health_5m', max(metric_ts) from device_health_5m
+    union all
+    select 'syslog_event', max(event_ts) from syslog_event
+),
+aged as (
+    select source_name, max_loaded_at,
+           epoch_us(timestamp '2026-03-16 12:00:00') - epoch_us(max_loaded_at) as age_us
+    from latest
+)
+select source_name, max_loaded_at,
+       cast(floor(age_us / 1000000.0) as bigint) as age_seconds,
+       case when age_us is null then 'error'
+            when age_us > cast(86400000000 as bigint) then 'error'
+            when age_us > cast(43200000000 as bigint) then 'warn'
+            else 'pass' end as status
+from aged
+"""

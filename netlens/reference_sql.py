@@ -8,6 +8,7 @@ def reference_queries() -> dict[str, str]:
     from netlens.plans import checks_sql, correlation_sql, inventory_sql, metrics_sql, rollup_sql, staging_sql
 
     return {
+        "check_source_freshness": checks_sql.CHECK_SOURCE_FRESHNESS_SQL,
         "not_null_checks": checks_sql.NOT_NULL_CHECKS_SQL,
         "unique_checks": checks_sql.UNIQUE_CHECKS_SQL,
         "relationship_checks": checks_sql.RELATIONSHIP_CHECKS_SQL,

@@ -106,6 +106,7 @@ CHECK_JOBS = [
     "unique_combination_checks",
     "accepted_values_checks",
     "accepted_range_checks",
+    "check_source_freshness",
 ]
 
 
