@@ -129,6 +129,9 @@ def mix_sizes(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: left out, once or several times."""
     plan = plan_mix(docs.select("doc_id", "source", document_size().alias("size")))
+    # A row of the plan for each whole pass, and pass 0 for the words beyond.
+    passes = plan.withColumnRenamed("source", "_source").select("*", F.explode(F.sequence(F.lit(0), "passes")).alias("pass"))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
-    rows = docs.select(row, "doc_id", "source", document_size().alias("size")).select("*", _ticket().alias("ticket"))
-    return _with_plan(rows, plan).select("_row", F.explode(F.array_repeat(F.lit(0), copies())).alias("_copy")).select("_row.*")
+    rows = docs.select(row, "doc_id", "source", document_size().alias("size")).select("_row", "source", "size", _ticket().alias("ticket"))
+    taken = (F.col("pass") > 0) | (_chosen(ROUNDS) & (F.col("size") > 0))
+    return rows.join(passes, F.col("source").eqNullSafe(F.col("_source")) & taken).select("_row.*")

@@ -186,8 +186,12 @@ def document_quality(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
-    groups = fit(stored(text_statistics(docs, list(GROUP)), "quality-statistics"))
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
-    statistics = text_statistics(docs, [row, *GROUP])
-    return judge(statistics, groups).where("kept").select("_row.*")
+    """The rows of ``docs`` that pass, with all their columns.
+
+    The verdicts are a thin table; rows find theirs by id and a hash of content.
+    """
+    content = lambda: F.xxhash64("text", *GROUP)
+    statistics = stored(text_statistics(docs, ["doc_id", *GROUP, content().alias("content")]), "quality-statistics")
+    judged = stored(judge(statistics, fit(statistics)).select(F.col("doc_id").alias("_doc_id"), F.col("content").alias("_content"), "kept"), "quality-verdicts")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (content() == F.col("_content"))
+    return docs.join(judged.where("not kept"), same, "left_anti")
