@@ -16,7 +16,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 _BEFORE_SPACE = re.compile(r"\s ")
 _WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Texts cut up at once, in characters.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 
 
 def cut(text: str) -> list[str]:
@@ -34,7 +34,7 @@ class Memo:
     them, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 200_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def _block(self, texts: list[list[str]]) -> list[bytes]:
