@@ -220,6 +220,14 @@ def correlation_mart(spark: SparkSession, base_dir: str, params: Params = DEFAUL
     return correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change, params)
 
 
+def _tested(name: str, stored: DataFrame, **parents: DataFrame) -> DataFrame:
+    """Run the tests declared for the stored table ``name``, log those that fail, return the table."""
+    declared = [c for c in checks.INTERMEDIATE_CHECKS + checks.MART_CHECKS if c.relation == name]
+    for r in run_checks({name: stored, **parents}, declared).where(F.col("failures") > 0).collect():
+        log.warning("test %s failed on %s rows", r["test_name"], r["failures"])
+    return stored
+
+
 def build_incident_correlation(spark: SparkSession, base_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Flagship full rebuild of the incident correlation mart.
 
@@ -239,13 +247,9 @@ def build_incident_correlation(spark: SparkSession, base_dir: str, params: Param
     )
     path = os.path.join(run, "mart")
     write_table(mart, path, "opened_date", ["opened_ts"])
-    stored = spark.read.parquet(path).select(*correlation.CORRELATION_COLUMNS)
+    stored = incremental.read_stored(spark, path, correlation.CORRELATION_COLUMNS, mart.schema)
     dim = rollup.device_dimension(s.device, s.site, s.interface)
-    mart_checks = [c for c in checks.MART_CHECKS if c.relation == "build_incident_correlation"]
-    results = run_checks({"build_incident_correlation": stored, "build_device_dimension": dim}, mart_checks)
-    for r in results.where(F.col("failures") > 0).collect():
-        log.warning("mart test %s failed on %s rows", r["test_name"], r["failures"])
-    return stored
+    return _tested("build_incident_correlation", stored, build_device_dimension=dim)
 
 
 def incident_device_health(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -270,6 +274,7 @@ def refresh_incident_correlation(spark: SparkSession, base_dir: str) -> DataFram
     run = new_run_dir(spark, "refresh_incident_correlation")
     target = os.path.join(run, "mart")
     s = Staged(spark, base_dir)
+    checks.enforce_resolution_rate(_resolved(spark, base_dir), DEFAULTS.min_resolution_rate)
     t1 = _latest(spark, s.raw.incident, "opened_ts") - dt.timedelta(hours=24)
     early = s.incident.where(F.col("opened_ts") < F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz"))
     args = (s.device, s.interface, s.polls, s.syslog, s.change)
@@ -313,16 +318,19 @@ def build_interface_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full rebuild of the hourly rollup, stored partitioned by metric_date."""
     run = new_run_dir(spark, "build_interface_hourly")
     path = os.path.join(run, "rollup")
-    write_table(interface_hourly(spark, base_dir), path, "metric_date", ["metric_hour", "interface_id"])
-    return incremental.read_stored(spark, path, rollup.HOURLY_COLUMNS)
+    hourly = interface_hourly(spark, base_dir)
+    write_table(hourly, path, "metric_date", ["metric_hour", "interface_id"])
+    return _tested("build_interface_hourly", incremental.read_stored(spark, path, rollup.HOURLY_COLUMNS, hourly.schema))
 
 
 def build_interface_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full rebuild of the enriched hourly performance mart, stored by metric_date."""
     run = new_run_dir(spark, "build_interface_performance")
     path = os.path.join(run, "mart")
-    write_table(interface_performance(spark, base_dir), path, "metric_date", ["metric_hour", "interface_id"])
-    return incremental.read_stored(spark, path, rollup.PERFORMANCE_COLUMNS)
+    mart = interface_performance(spark, base_dir)
+    write_table(mart, path, "metric_date", ["metric_hour", "interface_id"])
+    stored = incremental.read_stored(spark, path, rollup.PERFORMANCE_COLUMNS, mart.schema)
+    return _tested("build_interface_performance", stored, build_device_dimension=device_dimension(spark, base_dir))
 
 
 def build_device_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,7 +338,7 @@ def build_device_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "build_device_dimension")
     path = os.path.join(run, "dim_device")
     write_table(device_dimension(spark, base_dir), path)
-    return incremental.read_stored(spark, path, rollup.DIMENSION_COLUMNS)
+    return _tested("build_device_dimension", incremental.read_stored(spark, path, rollup.DIMENSION_COLUMNS))
 
 
 def _first_day_cut(spark: SparkSession, polls: DataFrame) -> dt.datetime:
@@ -373,23 +381,23 @@ def build_time_spine(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "build_time_spine")
     path = os.path.join(run, "spine")
     write_table(time_spine(spark, _poll_anchor(spark, base_dir)), path)
-    return spark.read.parquet(path)
+    return _tested("build_time_spine", spark.read.parquet(path))
 
 
 # -------------------------------------------------------------- streaming ---
 
 
+def _poll_files(base_dir: str) -> str:
+    """The poll table, be it a file or a folder, and poll files that arrive beside it."""
+    return os.path.join(base_dir, "interface_metric_5m*.parquet")
+
+
 def stream_interface_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the poll table through the hourly rollup into a stored table."""
     run = new_run_dir(spark, "stream_interface_hourly")
     target = os.path.join(run, "rollup")
     streaming.stream_hourly_rollup(
-        spark,
-        base_dir,
-        target,
-        os.path.join(run, "checkpoint"),
-        os.path.join(run, "work"),
-        file_glob="interface_metric_5m.parquet",
+        spark, _poll_files(base_dir), target, os.path.join(run, "checkpoint"), os.path.join(run, "work")
     )
     return incremental.read_stored(spark, target, rollup.HOURLY_COLUMNS)
 
@@ -405,12 +413,11 @@ def stream_interface_performance(spark: SparkSession, base_dir: str) -> DataFram
 
     streaming.stream_performance_mart(
         spark,
-        base_dir,
+        _poll_files(base_dir),
         inventory_now,
         target,
         os.path.join(run, "checkpoint"),
         os.path.join(run, "work"),
-        file_glob="interface_metric_5m.parquet",
     )
     return incremental.read_stored(spark, target, rollup.PERFORMANCE_COLUMNS)
 

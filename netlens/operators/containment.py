@@ -12,8 +12,7 @@ as a nested loop (texts x needles). This operator turns it into equi-joins:
 * Needles with wildcards are verified with the exact LIKE on their (few)
   candidates, so ``_`` and ``%`` keep their SQL meaning.
 * Needles with no literal character at all (empty, or only wildcards) match
-  on length alone; they are joined through a broadcast when their count is
-  within ``free_needle_broadcast_limit``, otherwise through a plain join.
+  on length alone, and every such match is a row of the result.
 
 The result equals the direct LIKE join row for row (one row per matching
 text/needle pair).
@@ -27,8 +26,6 @@ from pyspark.sql.types import StructType
 
 from netlens.functions.text import contains_like
 
-FREE_NEEDLE_BROADCAST_LIMIT = 10_000
-
 
 def _anchor(needle: F.Column) -> F.Column:
     """Longest wildcard-free run of the needle ('' when there is none)."""
@@ -53,7 +50,6 @@ def containment_join(
     needles: DataFrame,
     needle_id: list[str],
     needle_col: str,
-    free_needle_broadcast_limit: int = FREE_NEEDLE_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Rows (text_id..., needle_id...) where ``text LIKE '%' || needle || '%'``.
 
@@ -102,10 +98,7 @@ def containment_join(
 
     free = n.where(F.col("_alen") == 0).select(*needle_id, "_needle")
     if free_count:
-        side = F.broadcast(free) if free_count <= free_needle_broadcast_limit else free
-        pieces.append(
-            t.join(side, contains_like(F.col("_text"), F.col("_needle"))).select(*text_id, *needle_id)
-        )
+        pieces.append(t.join(free, contains_like(F.col("_text"), F.col("_needle"))).select(*text_id, *needle_id))
 
     if not pieces:
         fields = [t.schema[c] for c in text_id] + [n.schema[c] for c in needle_id]

@@ -70,6 +70,15 @@ def interval_aggregate(
         iv = iv.where(F.col(k).isNotNull())
         pt = pt.where(F.col(k).isNotNull())
 
+    # Only the part of an interval between the first and last point can hold
+    # one, so an end date far in the future costs no buckets.
+    span = pt.agg(F.min("_us").alias("lo"), F.max("_us").alias("hi")).first()
+    if span["lo"] is None:
+        iv = iv.where(F.lit(False))
+    else:
+        clipped = {"_a": F.greatest("_a", F.lit(span["lo"])), "_b": F.least("_b", F.lit(span["hi"] + 1))}
+        iv = iv.withColumns(clipped).where(F.col("_a") < F.col("_b"))
+
     def partials() -> list:
         return [_PARTIAL[m.kind](F.col(n)).alias(f"_p{i}") for i, (m, n) in enumerate(zip(measures, names))]
 

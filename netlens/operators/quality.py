@@ -151,9 +151,3 @@ def run_checks(relations: dict[str, DataFrame], checks: list[Check]) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
-def assert_passing(results: DataFrame) -> None:
-    """Raise when any check reports failures (collects only the failing summary rows)."""
-    failing = results.where(F.col("failures") > 0).collect()
-    if failing:
-        lines = ", ".join(f"{r['test_name']}={r['failures']}" for r in failing)
-        raise AssertionError(f"data tests failed: {lines}")

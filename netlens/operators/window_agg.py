@@ -39,15 +39,11 @@ from netlens.functions.timeutil import (
     epoch_micros,
     floor_to,
 )
-from netlens.sources.lake import new_run_dir
+from netlens.sources.lake import store_temporary
 
 # Bucket ladder for lookbacks of whole hours: 1 h, 5 min, 30 s.
 LOOKBACK_WIDTHS = (MICROS_PER_HOUR, 5 * MICROS_PER_MINUTE, 30 * MICROS_PER_SECOND)
 
-# Rows of (key, coarse bucket) pruning list broadcast to the event scan at
-# most (about 50 MB); longer lists take a shuffled semi-join.
-PRUNE_BROADCAST_LIMIT = 1_000_000
-
 _MERGE = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
 _PARTIAL = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
 
@@ -142,7 +138,6 @@ def window_aggregate(
     measures: list[Measure],
     split_by: list[str] = (),
     widths: tuple[int, ...] = LOOKBACK_WIDTHS,
-    prune_broadcast_limit: int | None = PRUNE_BROADCAST_LIMIT,
 ) -> DataFrame:
     """Merge measures of events with equal key and ``start <= ts < end``.
 
@@ -151,10 +146,6 @@ def window_aggregate(
     split_by: event columns kept apart in the output (one row per window and
     split value that has at least one event).
 
-    prune_broadcast_limit: most (key, coarse bucket) rows of the pruning list
-    that may be broadcast to the event scan; ``None`` leaves the semi-join to
-    the planner without materialising the list first.
-
     Returns ``window_id + split_by + [m.name for m in measures]``, with only
     windows that hold at least one event. Rows with a NULL key or time never
     match.
@@ -187,30 +178,17 @@ def window_aggregate(
     # are exploded and shuffled; the bucket list grows with the windows, not
     # with the events.
     coarse = widths[0]
-    if prune_broadcast_limit:
-        # Store the windows once as a table in the shared lake folder (which
-        # also cuts their lineage), so sizing the bucket list and the main
-        # plan both read them instead of recomputing them.
-        spark = events.sparkSession
-        stored = new_run_dir(spark, "window-lists")
-        win.write.parquet(stored)
-        win = spark.read.parquet(stored)
+    # Stored once, the windows are not recomputed for each of their uses, and
+    # Spark chooses join strategies from their real size.
+    win = store_temporary(win, "window-lists")
     touched = win.select(
         *key, F.explode(_seq(floor_to(F.col("_a"), coarse), ceil_to(F.col("_b"), coarse), coarse)).alias("_cb")
     ).distinct()
-    if prune_broadcast_limit:
-        stats = touched.agg(F.count(F.lit(1)).alias("n"), F.min("_cb").alias("lo"), F.max("_cb").alias("hi")).first()
-        if stats["n"] == 0:
-            ev = ev.where(F.lit(False))
-        else:
-            # The overall time span as literals reaches the parquet scan as
-            # pushed filters, so date-partitioned or time-sorted event tables
-            # skip files and row groups outside it.
-            span = _ts_between(F.col("_ts"), events.schema[event_ts].dataType, stats["lo"], stats["hi"] + coarse)
-            ev = ev.where(span)
-        # Broadcast only a bucket list of measured, bounded size.
-        if stats["n"] <= prune_broadcast_limit:
-            touched = F.broadcast(touched)
+    span = win.agg(F.min("_a").alias("lo"), F.max("_b").alias("hi")).first()
+    if span["lo"] is None:
+        ev = ev.where(F.lit(False))
+    else:
+        ev = ev.where(_ts_between(F.col("_ts"), events.schema[event_ts].dataType, span["lo"], span["hi"]))
     ev = (
         ev.withColumn("_cb", floor_to(F.col("_us"), coarse))
         .join(touched, [*key, "_cb"], "left_semi")

@@ -17,10 +17,10 @@ rebuilds from scratch.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netlens.config import DEFAULTS, Params
 from netlens.plans import correlation, rollup
@@ -31,22 +31,17 @@ def _ntz(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def stored_max(spark: SparkSession, path: str, column: str):
+def stored_max(spark: SparkSession, path: str, column: str, partition_by: str):
     """High-water mark of a stored table, or None when absent or empty.
 
-    Parquet aggregate pushdown is switched on for this one query, so the
-    maximum comes from file footer statistics where the type allows it
-    instead of a scan of the whole column.
+    ``partition_by`` is the date of ``column``: its newest value comes from the
+    folder names, and only that partition is read.
     """
     if not table_exists(spark, path):
         return None
-    key = "spark.sql.parquet.aggregatePushdown"
-    previous = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        return spark.read.parquet(path).agg(F.max(column)).first()[0]
-    finally:
-        spark.conf.set(key, previous)
+    table = spark.read.parquet(path)
+    newest = table.select(partition_by).distinct().agg(F.max(partition_by)).first()[0]
+    return table.where(F.col(partition_by) == F.lit(newest)).agg(F.max(column)).first()[0]
 
 
 def refresh_interface_hourly(
@@ -58,7 +53,7 @@ def refresh_interface_hourly(
     full_refresh: bool = False,
 ) -> dict:
     """Create or incrementally refresh the hourly rollup stored at ``target``."""
-    high = None if full_refresh else stored_max(spark, target, "metric_hour")
+    high = None if full_refresh else stored_max(spark, target, "metric_hour", "metric_date")
     if high is None:
         write_table(rollup.interface_hourly(staged_polls), target, "metric_date", ["metric_hour", "interface_id"])
         return {"mode": "full", "cutoff": None}
@@ -86,7 +81,7 @@ def refresh_interface_performance(
     Hours at or after the cutoff are re-enriched with the inventory as it is
     now; older stored rows keep the attributes they were written with.
     """
-    high = None if full_refresh else stored_max(spark, target, "metric_hour")
+    high = None if full_refresh else stored_max(spark, target, "metric_hour", "metric_date")
     if high is None:
         mart = rollup.interface_performance(rollup.interface_hourly(staged_polls), staged_interfaces, dimension)
         write_table(mart, target, "metric_date", ["metric_hour", "interface_id"])
@@ -117,7 +112,7 @@ def refresh_incident_correlation(
     full_refresh: bool = False,
 ) -> dict:
     """Create or extend the correlation mart with incidents newer than its newest one."""
-    high = None if full_refresh else stored_max(spark, target, "opened_ts")
+    high = None if full_refresh else stored_max(spark, target, "opened_ts", "opened_date")
     incidents = staged_incidents
     if high is not None:
         incidents = staged_incidents.where(F.col("opened_ts") > _ntz(high))
@@ -132,10 +127,10 @@ def refresh_incident_correlation(
     return {"mode": "incremental", "cutoff": high, "partitions": touched}
 
 
-def read_stored(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """A stored mart with its columns in declared order (partition column included)."""
-    return spark.read.parquet(target).select(*columns)
+def read_stored(spark: SparkSession, target: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+    """A stored mart with its columns in declared order (partition column included).
 
-
-def work_subdir(base: str, name: str) -> str:
-    return os.path.join(base, name)
+    With a ``schema`` a mart without any rows, and so without files, can be read too.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(target).select(*columns)

@@ -45,9 +45,14 @@ def apply_snapshot(history: DataFrame | None, current: DataFrame, run_ts: dt.dat
     """The history after one snapshot run of ``current`` taken at ``run_ts``.
 
     New devices open a version; a tracked change closes the open version at
-    ``run_ts`` and opens a new one; everything else is kept. Re-applying the
-    same export changes nothing.
+    ``run_ts`` and opens a new one; everything else is kept. An export from
+    before the newest change in the history has been applied already, so
+    applying it again leaves the history as it is.
     """
+    if history is not None:
+        newest = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+        if newest is not None and run_ts < newest:
+            return history.select(*HISTORY_COLUMNS)
     ts = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
     # Rows repeated within one export are copies; keep one per device.
     cur = current.select(*SNAPSHOT_COLUMNS).dropDuplicates(["device_id"])

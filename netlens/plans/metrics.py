@@ -57,13 +57,15 @@ def _needed_simple(metrics: list[str]) -> list[str]:
 
 
 def with_time_grain(df: DataFrame, time_col: str, grain: str, alias: str) -> DataFrame:
-    """Add ``alias`` = ``time_col`` truncated to ``grain`` (hour, day or week), zone-less."""
+    """Add ``alias`` = ``time_col`` truncated to ``grain`` (hour, day, week, month, quarter or year), zone-less."""
     if grain == "hour":
         col = from_epoch_micros(floor_to(epoch_micros(time_col), MICROS_PER_HOUR))
     elif grain == "day":
         col = F.col(time_col).cast("date")
     elif grain == "week":
         col = iso_week_start(time_col)
+    elif grain in ("month", "quarter", "year"):
+        col = F.trunc(F.col(time_col).cast("date"), grain)
     else:
         raise ValueError(f"unsupported grain: {grain}")
     return df.withColumn(alias, col)
@@ -83,14 +85,16 @@ def query_metrics(
     by: list[str],
     where: Column | None = None,
     dimension: DataFrame | None = None,
+    where_attributes: tuple[str, ...] = (),
 ) -> DataFrame:
     """Group ``mart`` by ``by`` and compute the named metrics.
 
     Dimensions not on the mart are looked up in ``dimension`` via the device
-    entity. NULL grouping values form their own group.
+    entity, and so are ``where_attributes``: device attributes that ``where``
+    filters on. NULL grouping values form their own group.
     """
     df = mart
-    missing = [c for c in by if c not in df.columns]
+    missing = [c for c in dict.fromkeys([*by, *where_attributes]) if c not in df.columns]
     if missing:
         if dimension is None:
             raise ValueError(f"dimensions {missing} need the device dimension")

@@ -47,13 +47,35 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), LAKE_FOLDER, job, uuid.uuid4().hex)
 
 
+def temporary_dir(spark: SparkSession, name: str) -> str:
+    """A new folder in the shared folder, removed when the application ends."""
+    path = new_run_dir(spark, name)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(where)
+    files.deleteOnExit(where)
+    return path
+
+
+def store_temporary(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once for the rest of the application and return the written table."""
+    path = os.path.join(temporary_dir(df.sparkSession, name), "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a parquet table has been written at ``path``."""
+    """Whether a parquet table with files has been written at ``path``.
+
+    Any other reason why it can't be read is an error, never an absent table.
+    """
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def write_table(
@@ -62,6 +84,7 @@ def write_table(
     partition_by: str | None = None,
     sort_within: list[str] | None = None,
     mode: str = "overwrite",
+    replace_touched_only: bool = False,
 ) -> None:
     """Write ``df`` as parquet, clustered by ``partition_by`` and sorted within files.
 
@@ -75,8 +98,11 @@ def write_table(
     if partition_by:
         out = out.hint("rebalance", partition_by)
     if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
+        # The partition column comes first, else Spark sorts once more by it alone.
+        out = out.sortWithinPartitions(*([partition_by] if partition_by else []), *sort_within)
     writer = out.write.mode(mode)
+    if partition_by and replace_touched_only:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -141,10 +167,12 @@ def upsert_table(
     merged.write.mode("overwrite").parquet(staged_merge)
     rows = spark.read.parquet(staged_merge)
 
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_table(rows, path, partition_by, sort_within)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    write_table(rows, path, partition_by, sort_within, replace_touched_only=True)
+    if not key_determines_partition:
+        # A partition whose only keys moved away has no rows to overwrite it with.
+        filled = {r[0] for r in rows.select(partition_by).distinct().collect()}
+        nothing = rows.drop(partition_by).where(F.lit(False))
+        for value in set(touched) - filled:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            nothing.write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={folder}"))
     return touched

@@ -36,6 +36,7 @@ def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parqu
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
+            .option("escape", '"')  # a quote inside a quoted field is doubled
             .option("mode", "PERMISSIVE")
             .csv(path)
         )

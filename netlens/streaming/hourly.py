@@ -32,13 +32,13 @@ LATENESS = "4 hours 1 millisecond"
 
 
 def read_poll_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of raw polls from parquet files appended to ``folder``."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["interface_metric_5m"]).option("pathGlobFilter", file_glob)
+    """Stream of raw polls from ``source``: a folder that files are added to, or a pattern of files and folders."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["interface_metric_5m"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def hourly_windows(raw_polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -80,11 +80,10 @@ def _run(
 
 def stream_hourly_rollup(
     spark: SparkSession,
-    source_folder: str,
+    source: str,
     target: str,
     checkpoint: str,
     work_dir: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     timeout_seconds: int | None = None,
 ) -> None:
@@ -102,18 +101,17 @@ def stream_hourly_rollup(
             key_determines_partition=True,
         )
 
-    stream = hourly_windows(read_poll_stream(spark, source_folder, file_glob, max_files_per_trigger))
+    stream = hourly_windows(read_poll_stream(spark, source, max_files_per_trigger))
     _run(stream, sink, checkpoint, timeout_seconds)
 
 
 def stream_performance_mart(
     spark: SparkSession,
-    source_folder: str,
+    source: str,
     inventory: Callable[[], tuple[DataFrame, DataFrame]],
     target: str,
     checkpoint: str,
     work_dir: str,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     timeout_seconds: int | None = None,
 ) -> None:
@@ -138,5 +136,5 @@ def stream_performance_mart(
             key_determines_partition=True,
         )
 
-    stream = hourly_windows(read_poll_stream(spark, source_folder, file_glob, max_files_per_trigger))
+    stream = hourly_windows(read_poll_stream(spark, source, max_files_per_trigger))
     _run(stream, sink, checkpoint, timeout_seconds)

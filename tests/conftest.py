@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,6 +20,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from here, wherever the tests are started.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(Path(__file__).parents[1]), os.environ.get("PYTHONPATH")]))
     scratch = tempfile.mkdtemp(prefix="netlens-tests-")
     session = (
         SparkSession.builder.master("local[4]")

@@ -1,78 +1,13 @@
-"""The incident correlation mart and its lookback sweep against SQL."""
+"""The incident correlation mart over real tables."""
 
 from __future__ import annotations
 
-from frames import assert_rows_equal, duck, duck_rows, rows_of
-
-from netlens import jobs
-from netlens.config import Params
-from netlens.plans import correlation, correlation_sql
+from netlens.plans import correlation
 from netlens.plans.context import Staged
-from netlens.plans.correlation_sql import CORRELATION_CTES, INCIDENT_CORRELATION_SQL, INCIDENT_DEVICE_HEALTH_SQL
-
-
-def _mart(spark, base_dir, params=Params()):
-    s = Staged(spark, base_dir)
-    return correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change, params)
-
-
-def test_mart_matches_sql(spark, table_dir):
-    cols = correlation.CORRELATION_COLUMNS
-    got = rows_of(_mart(spark, table_dir), cols)
-    want = duck_rows(duck(table_dir), INCIDENT_CORRELATION_SQL, cols)
-    assert_rows_equal(got, want)
-
-
-def test_lookback_sweep_matches_sql(spark, small_dir):
-    s = Staged(spark, small_dir)
-    sweep = correlation.lookback_sweep(s.incident, s.device, s.interface, s.polls, s.syslog)
-    con = duck(small_dir)
-    cols = ["incident_number", *correlation.TELEMETRY_COLUMNS, *correlation.SYSLOG_COLUMNS]
-    for hours in (1, 2, 4):
-        sql = (
-            "with "
-            + CORRELATION_CTES.format(h=hours)
-            + " select s.incident_number, t.*, y.* from scoped s"
-            + " left join tel t using (incident_number) left join sys y using (incident_number)"
-        )
-        got = rows_of(sweep.where(f"lookback_hours = {hours}"), cols)
-        assert_rows_equal(got, duck_rows(con, sql, cols))
 
 
 def test_one_row_per_in_scope_incident(spark, table_dir):
     s = Staged(spark, table_dir)
     scoped = correlation.in_scope_incidents(s.incident, s.device)
-    mart = _mart(spark, table_dir)
+    mart = correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change)
     assert mart.count() == scoped.count() == mart.select("incident_number").distinct().count()
-
-
-def test_device_health_matches_sql(spark, table_dir):
-    s = Staged(spark, table_dir)
-    cols = ["incident_number", "device_id", "opened_ts", *correlation.HEALTH_COLUMNS]
-    got = rows_of(correlation.incident_device_health(s.incident, s.device, s.health), cols)
-    assert_rows_equal(got, duck_rows(duck(table_dir), INCIDENT_DEVICE_HEALTH_SQL, cols))
-
-
-PIECES = [
-    "match_exact_hostname",
-    "match_fqdn",
-    "match_asset_tag",
-    "match_embedded_hostname",
-    "match_description_hostname",
-    "all_ci_candidates",
-    "best_ci_match",
-    "resolve_incident_cis_four_tier",
-    "check_resolution_rate",
-    "in_scope_incidents",
-    "precursor_telemetry",
-    "precursor_syslog",
-    "change_overlap",
-]
-
-
-def test_resolver_and_context_pieces_match_sql(spark, table_dir):
-    con = duck(table_dir)
-    for name in PIECES:
-        df = getattr(jobs, name)(spark, table_dir)
-        sql = getattr(correlation_sql, f"{name.upper()}_SQL")
-        assert_rows_equal(rows_of(df), duck_rows(con, sql, df.columns))

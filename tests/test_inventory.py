@@ -51,9 +51,10 @@ def test_run_by_run_snapshots_equal_all_at_once(spark, small_dir):
         history = spark.read.parquet(path)
     cols = inventory.HISTORY_COLUMNS
     assert rows_of(history, cols) == rows_of(inventory.snapshot_history(exports), cols)
-    # Applying the newest export again changes nothing.
-    again = inventory.apply_snapshot(history, exports.where(F.col("export_ts") == F.lit(times[-1])), times[-1])
-    assert rows_of(again, cols) == rows_of(history, cols)
+    # Applying any export again changes nothing.
+    for ts in times:
+        current = exports.where(F.col("export_ts") == F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
+        assert rows_of(inventory.apply_snapshot(history, current, ts), cols) == rows_of(history, cols)
 
 
 def test_as_of_picks_the_version_valid_at_opening(spark):
@@ -100,11 +101,11 @@ def test_merge_rows_deletes_nothing(spark):
     assert rows_of(merge_rows(existing, updates, ["k"])) == [("a", 1), ("b", 3)]
 
 
-def test_upsert_job_matches_sql(spark, table_dir):
-    from frames import assert_rows_equal, duck, duck_rows
-
-    from netlens import jobs
-    from netlens.plans.inventory_sql import UPSERT_DEVICE_INVENTORY_SQL
-
-    df = jobs.upsert_device_inventory(spark, table_dir)
-    assert_rows_equal(rows_of(df), duck_rows(duck(table_dir), UPSERT_DEVICE_INVENTORY_SQL, df.columns))
+def test_upsert_moves_the_only_row_of_a_partition(spark):
+    folder = tempfile.mkdtemp(prefix="netlens-upsert-")
+    target = os.path.join(folder, "t")
+    schema = "k string, v int, p date"
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    write_table(spark.createDataFrame([("a", 1, first), ("b", 2, second)], schema), target, "p")
+    upsert_table(spark, target, spark.createDataFrame([("a", 3, second)], schema), ["k"], "p", os.path.join(folder, "w"))
+    assert rows_of(spark.read.parquet(target), ["k", "v", "p"]) == [("a", 3, second), ("b", 2, second)]

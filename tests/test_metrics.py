@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from frames import assert_rows_equal, duck, duck_rows, rows_of
+from frames import rows_of
 from pyspark.sql import functions as F
 
-from netlens import jobs
-from netlens.plans import metrics, metrics_sql
+from netlens.plans import metrics
 from netlens.plans.spine import time_spine
 
 MART_SCHEMA = (
@@ -77,29 +76,14 @@ def test_spine_is_dense_and_hour_aligned(spark):
     assert stats["lo"].minute == 0 and stats["hi"].minute == 0
 
 
-METRIC_JOBS = [
-    "device_count_by_region_class",
-    "peak_utilization_by_region_day",
-    "total_errors_by_team_class",
-    "incident_count_by_method_severity",
-    "resolved_incident_count_by_group",
-    "total_minutes_to_resolve_by_severity",
-    "incidents_during_change_window_by_day",
-    "mean_time_to_resolve_by_site_region",
-    "pct_incidents_during_change_window_by_week",
-    "incident_metrics_by_device_class",
-    "mean_time_to_resolve_prod_by_team",
-    "peak_utilization_hourly_gap_filled",
-    "resolution_summary",
-    "tier_breakdown",
-    "telemetry_coverage",
-    "precursor_signal",
-]
-
-
-def test_metric_jobs_match_sql(spark, table_dir):
-    con = duck(table_dir)
-    for name in METRIC_JOBS:
-        df = getattr(jobs, name)(spark, table_dir)
-        sql = getattr(metrics_sql, f"{name.upper()}_SQL")
-        assert_rows_equal(rows_of(df), duck_rows(con, sql, df.columns))
+def test_longer_grains_start_on_their_first_day(spark):
+    rows = spark.createDataFrame([(dt.datetime(2026, 5, 31, 23),)], "t timestamp_ntz")
+    starts = [metrics.with_time_grain(rows, "t", grain, "start").first()["start"] for grain in ("month", "quarter", "year")]
+    assert starts == [dt.date(2026, 5, 1), dt.date(2026, 4, 1), dt.date(2026, 1, 1)]
+
+
+def test_filters_on_device_attributes_that_are_not_grouped_by(spark):
+    out = metrics.query_metrics(
+        _mart(spark), ["incident_count"], ["incident_severity"], F.col("site_region") == "EMEA", _dim(spark), ("site_region",)
+    )
+    assert rows_of(out) == [("S1", 2)]

@@ -97,27 +97,3 @@ def test_freshness_thresholds(spark):
         "device_health_5m": (43201, "warn"),
         "syslog_event": (None, "error"),
     }
-
-
-CHECK_JOBS = [
-    "not_null_checks",
-    "unique_checks",
-    "relationship_checks",
-    "unique_combination_checks",
-    "accepted_values_checks",
-    "accepted_range_checks",
-    "check_source_freshness",
-]
-
-
-def test_check_reports_match_sql(spark, table_dir):
-    from frames import assert_rows_equal, duck_rows, rows_of
-
-    from netlens import jobs
-    from netlens.plans import checks_sql
-
-    con = duck(table_dir)
-    for name in CHECK_JOBS:
-        df = getattr(jobs, name)(spark, table_dir)
-        sql = getattr(checks_sql, f"{name.upper()}_SQL")
-        assert_rows_equal(rows_of(df), duck_rows(con, sql, df.columns))

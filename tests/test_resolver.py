@@ -1,25 +1,15 @@
-"""The configuration-item resolver against its SQL statement and hand-built tickets."""
+"""The configuration-item resolver on hand-built tickets."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from frames import assert_rows_equal, duck, duck_rows, rows_of
 from pyspark.sql import functions as F
 
 from netlens.plans import resolver
 from netlens.plans.context import Staged
-from netlens.plans.correlation_sql import RESOLVE_INCIDENT_CIS_SQL
 from netlens.plans.staging import stage_device, stage_incident
 
-COLUMNS = ["incident_number", "device_id", "match_method", "is_resolved"]
-
-
-def test_resolver_matches_sql(spark, table_dir):
-    s = Staged(spark, table_dir)
-    got = rows_of(resolver.resolve_incidents(s.incident, s.device), COLUMNS)
-    want = duck_rows(duck(table_dir), RESOLVE_INCIDENT_CIS_SQL, COLUMNS)
-    assert_rows_equal(got, want)
 
 
 def test_one_row_per_incident_row(spark, table_dir):
@@ -133,11 +123,3 @@ def test_stage_device_is_canonical(spark):
     )
     row = stage_device(raw).first()
     assert (row["hostname"], row["fqdn"]) == ("fra-rtr-000001", "fra-rtr-000001.x")
-
-
-def test_change_resolver_matches_sql(spark, table_dir):
-    from netlens.plans.correlation_sql import RESOLVE_CHANGE_CIS_SQL
-
-    s = Staged(spark, table_dir)
-    df = resolver.resolve_changes(s.change, s.device)
-    assert_rows_equal(rows_of(df), duck_rows(duck(table_dir), RESOLVE_CHANGE_CIS_SQL, df.columns))

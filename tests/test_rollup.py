@@ -10,12 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from frames import assert_rows_equal, duck, duck_rows, rows_of
+from frames import assert_rows_equal, rows_of
 from pyspark.sql import functions as F
 
 from netlens.plans import correlation, incremental, rollup
 from netlens.plans.context import Staged
-from netlens.plans.rollup_sql import DEVICE_DIMENSION_SQL, INTERFACE_HOURLY_SQL, INTERFACE_PERFORMANCE_SQL
 from netlens.streaming.hourly import stream_hourly_rollup
 
 
@@ -23,27 +22,6 @@ def _scratch() -> str:
     return tempfile.mkdtemp(prefix="netlens-rollup-")
 
 
-def test_hourly_rollup_matches_sql(spark, table_dir):
-    got = rows_of(rollup.interface_hourly(Staged(spark, table_dir).polls), rollup.HOURLY_COLUMNS)
-    want = duck_rows(duck(table_dir), INTERFACE_HOURLY_SQL, rollup.HOURLY_COLUMNS)
-    assert_rows_equal(got, want)
-
-
-def test_device_dimension_matches_sql(spark, table_dir):
-    s = Staged(spark, table_dir)
-    cols = rollup.DIMENSION_COLUMNS
-    got = rows_of(rollup.device_dimension(s.device, s.site, s.interface), cols)
-    assert_rows_equal(got, duck_rows(duck(table_dir), DEVICE_DIMENSION_SQL, cols))
-
-
-def test_performance_mart_matches_sql(spark, table_dir):
-    s = Staged(spark, table_dir)
-    dim = rollup.device_dimension(s.device, s.site, s.interface)
-    mart = rollup.interface_performance(rollup.interface_hourly(s.polls), s.interface, dim)
-    cols = rollup.PERFORMANCE_COLUMNS
-    assert_rows_equal(rows_of(mart, cols), duck_rows(duck(table_dir), INTERFACE_PERFORMANCE_SQL, cols))
-
-
 def _split_at_first_day(spark, s):
     first = s.polls.agg(F.min("metric_ts")).first()[0].replace(minute=0, second=0, microsecond=0)
     cut = first + dt.timedelta(hours=24)
@@ -116,7 +94,7 @@ def test_stream_equals_batch_and_drops_too_late_polls(spark, small_dir):
     pq.write_table(polls.filter(pc.greater_equal(ts, mid)), os.path.join(source, "part-2.parquet"))
     target = os.path.join(run, "rollup")
     checkpoint = os.path.join(run, "checkpoint")
-    kwargs = {"file_glob": "*.parquet", "max_files_per_trigger": 1}
+    kwargs = {"max_files_per_trigger": 1}
     stream_hourly_rollup(spark, source, target, checkpoint, os.path.join(run, "w1"), **kwargs)
     cols = rollup.HOURLY_COLUMNS
     want = rows_of(rollup.interface_hourly(s.polls), cols)

@@ -23,6 +23,7 @@ def test_csv_round_trip_keeps_every_row(spark, table_dir):
         parquet = read_source(spark, table_dir, name)
         (
             parquet.write.option("header", True)
+            .option("escape", '"')
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -36,6 +37,12 @@ def test_csv_round_trip_keeps_every_row(spark, table_dir):
         assert rows_of(_blank_as_null(csv), cols) == rows_of(_blank_as_null(parquet), cols), name
 
 
+def test_csv_quotes_doubled_inside_a_field(spark, tmp_path):
+    (tmp_path / "site.csv").write_text('site_code,city,region,country,tier,timezone\nFRA01,"St. ""X"", North",EMEA,DE,1,\n')
+    row = read_source(spark, str(tmp_path), "site", fmt="csv").first()
+    assert (row["city"], row["region"], row["tier"]) == ('St. "X", North', "EMEA", 1)
+
+
 def _blank_as_null(df):
     from pyspark.sql import functions as F
 

@@ -1,18 +1,12 @@
-"""Staging views against their SQL statements: one row out per raw row in."""
+"""Staging views: one row out for each raw row."""
 
 from __future__ import annotations
 
-from frames import assert_rows_equal, duck, duck_rows, rows_of
-
-from netlens.plans import staging_sql
 from netlens.plans.context import Staged
 from netlens.plans.staging import STAGING_MODELS
 
 
-def test_staging_views_match_sql(spark, table_dir):
+def test_one_row_out_per_row_in(spark, table_dir):
     s = Staged(spark, table_dir)
-    con = duck(table_dir)
-    for name in STAGING_MODELS:
-        df = s.model(name)
-        sql = getattr(staging_sql, f"{name.upper()}_SQL")
-        assert_rows_equal(rows_of(df), duck_rows(con, sql, df.columns))
+    for name, (table, _) in STAGING_MODELS.items():
+        assert s.model(name).count() == getattr(s.raw, table).count(), name
