@@ -37,6 +37,8 @@ MARKS = set(
     "navigation newsletter notice popup promo promoted reactions related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription widget".split()
 )
 REGIONS = {"article", "main"}
+#: A tag that the end of a cut-off page leaves open.
+_OPEN_TAG = re.compile(r"<[/!?A-Za-z][^<>]*\Z")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Lines over which the ratio is smoothed: standard deviation of the Gaussian.
 SIGMA = 1.5
@@ -130,7 +132,7 @@ def _content(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The blocks of a page's main region, joined by empty lines; empty if it has none."""
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(_OPEN_TAG.sub("", html or ""))
     parser.close()
     parser.flush()
     lines = parser.lines

@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder that all executors share.
+"""Intermediate data in the folder that all executors share.
 
 Steps that are read more than once, or that feed a loop, are written as
 Parquet under ``spark.checkpoint.dir``. A lost executor then costs a re-read
@@ -9,37 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from netlens.sources.lake import new_run_dir
+from netlens.sources.lake import store_temporary as stored
+from netlens.sources.lake import temporary_dir as scratch_dir
 
-
-def _hadoop_path(spark: SparkSession, path: str):
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder in the shared folder, removed when the application ends."""
-    path = new_run_dir(spark, name)
-    files, where = _hadoop_path(spark, path)
-    files.mkdirs(where)
-    files.deleteOnExit(where)
-    return path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and return the written table."""
-    path = os.path.join(scratch_dir(df.sparkSession, name), "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["scratch_dir", "stored", "write_shared_file"]
 
 
 def write_shared_file(spark: SparkSession, name: str, data: bytes) -> str:
     """Write one small file to the shared folder and return its path."""
     path = os.path.join(scratch_dir(spark, "files"), name)
-    files, where = _hadoop_path(spark, path)
-    out = files.create(where, True)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = where.getFileSystem(spark._jsc.hadoopConfiguration()).create(where, True)
     try:
         out.write(bytearray(data))
     finally:
