@@ -29,6 +29,8 @@ from netlens.llm.words import Memo
 END = 2
 #: A shard is closed after so many tokens; its last document may reach beyond.
 SHARD_TOKENS = 1 << 20
+#: Words that a task remembers the ids of, about 200 MB; forgetting frequent ones costs more than the space.
+KNOWN_WORDS = 1_000_000
 #: Bits between two stored counts of ones.
 STEP = 512
 SHARDS = "part int, shard int, doc_ids array<long>, lengths array<long>, n_tokens long, planes array<binary>, ones array<binary>"
@@ -132,7 +134,8 @@ def _memo(path: str) -> Memo:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return Memo(lambda words: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    encode = lambda words: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    return Memo(encode, limit=KNOWN_WORDS)
 
 
 def _shard(part: int, number: int, doc_ids: list, texts: list[bytes]) -> pa.RecordBatch:
