@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from netlens.config import DEFAULTS, Params
 from netlens.operators.quality import Check, run_checks
-from netlens.plans import checks, correlation, incremental, inventory, metrics, reports, resolver, rollup, staging
+from netlens.plans import checks, correlation, incremental, inventory, metrics, reports, resolver, reviews, rollup, staging
 from netlens.plans.context import Staged
 from netlens.plans.spine import time_spine
-from netlens.sources.lake import new_run_dir, write_table
+from netlens.sources.lake import new_run_dir, store_temporary, write_table
 from netlens.sources.raw import read_source
 from netlens.sources.schemas import SOURCE_TABLES
 from netlens.streaming import hourly as streaming
@@ -576,6 +576,50 @@ def mean_time_to_resolve_prod_by_team(spark: SparkSession, base_dir: str) -> Dat
     return metrics.query_metrics(prod, ["incident_count", "mean_time_to_resolve"], ["owning_team"])
 
 
+# ---------------------------------------------------------------- reviews ---
+
+
+def _resolved_once(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Incidents and changes with their devices, each matched once and stored."""
+    s = Staged(spark, base_dir)
+    incidents = resolver.resolve_incidents(s.incident, s.device).where(F.col("device_id").isNotNull())
+    changes = resolver.resolve_changes(s.change, s.device, reviews.CHANGE_ATTRIBUTES)
+    return store_temporary(incidents, "matched-incidents"), store_temporary(changes, "matched-changes")
+
+
+def change_followed_by_incident(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes with the incidents on their device during them and up to four hours later."""
+    incidents, changes = _resolved_once(spark, base_dir)
+    return reviews.change_followed_by_incident(changes, incidents)
+
+
+def incident_automation_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In-scope incidents with their linked automation issues."""
+    s = Staged(spark, base_dir)
+    return reviews.automation_backlog(correlation.in_scope_incidents(s.incident, s.device), s.incident, s.issue)
+
+
+def find_unplanned_reboots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device reboots, whether a change covers them, and the incidents within an hour."""
+    incidents, changes = _resolved_once(spark, base_dir)
+    found = store_temporary(reviews.reboots(Staged(spark, base_dir).raw.device_health_5m), "reboots")
+    return reviews.unplanned_reboots(found, changes, incidents)
+
+
+def measure_precursor_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much busier a device's interfaces ran before each incident than normally."""
+    s = Staged(spark, base_dir)
+    incidents = store_temporary(correlation.in_scope_incidents(s.incident, s.device), "scoped-incidents")
+    telemetry = correlation.precursor_telemetry(incidents, s.interface, s.polls)
+    return reviews.precursor_lift(incidents, telemetry, s.interface, s.polls)
+
+
+def service_review_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incident and interface metrics of production devices per region, month, quarter and year."""
+    mart, dim = _corr_and_dim(spark, base_dir)
+    return reviews.service_review(mart, interface_performance(spark, base_dir), dim)
+
+
 # ----------------------------------------------------------------- checks ---
 
 SOURCE_TABLE_OF = {

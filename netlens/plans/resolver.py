@@ -175,12 +175,12 @@ def resolve_incidents(
     return resolve(staged_incidents, staged_devices, tiers, keep=("opened_ts", "cmdb_ci_raw"))
 
 
-def resolve_changes(staged_changes: DataFrame, staged_devices: DataFrame) -> DataFrame:
-    """Change requests through tiers 1-4 (changes carry no description)."""
+def resolve_changes(staged_changes: DataFrame, staged_devices: DataFrame, keep: tuple[str, ...] = ("cmdb_ci_raw",)) -> DataFrame:
+    """Change requests through tiers 1-4 (changes carry no description), with the columns ``keep``."""
     return resolve(
         staged_changes,
         staged_devices,
         ("exact", "fqdn", "asset_tag", "embedded"),
         id_col="change_number",
-        keep=("cmdb_ci_raw",),
+        keep=keep,
     )
