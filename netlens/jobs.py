@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from netlens.config import DEFAULTS, Params
 from netlens.operators.quality import Check, run_checks
-from netlens.plans import checks, correlation, incremental, inventory, metrics, reports, resolver, reviews, rollup, staging
+from netlens.plans import capacity, checks, correlation, incremental, inventory, metrics, reports, resolver, reviews, rollup, staging
 from netlens.plans.context import Staged
 from netlens.plans.spine import time_spine
 from netlens.sources.lake import new_run_dir, store_temporary, write_table
 from netlens.sources.raw import read_source
 from netlens.sources.schemas import SOURCE_TABLES
 from netlens.streaming import hourly as streaming
+from netlens.streaming import incidents as incident_stream
 
 log = logging.getLogger(__name__)
 
@@ -214,10 +215,15 @@ def change_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return correlation.change_overlap(inc, s.device, s.change)
 
 
+def _scoped_once(s: Staged, params: Params = DEFAULTS) -> DataFrame:
+    """In-scope incidents, matched once and stored for the several plans that read them."""
+    return store_temporary(correlation.in_scope_incidents(s.incident, s.device, params.severities), "scoped-incidents")
+
+
 def correlation_mart(spark: SparkSession, base_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """The correlation mart as a lazy DataFrame (no gate, nothing stored)."""
+    """The correlation mart as a lazy DataFrame over incidents that are matched once (no gate)."""
     s = Staged(spark, base_dir)
-    return correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change, params)
+    return correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change, params, _scoped_once(s, params))
 
 
 def _tested(name: str, stored: DataFrame, **parents: DataFrame) -> DataFrame:
@@ -241,13 +247,13 @@ def build_incident_correlation(spark: SparkSession, base_dir: str, params: Param
     s = Staged(spark, base_dir)
     resolved = _store_resolved(spark, base_dir, run)
     checks.enforce_resolution_rate(resolved, params.min_resolution_rate)
-    scoped = correlation.in_scope_from_resolved(resolved, s.incident, params.severities)
+    scoped = store_temporary(correlation.in_scope_from_resolved(resolved, s.incident, params.severities), "scoped-incidents")
     mart = correlation.incident_correlation(
         s.incident, s.device, s.interface, s.polls, s.syslog, s.change, params, scoped
     )
     path = os.path.join(run, "mart")
     write_table(mart, path, "opened_date", ["opened_ts"])
-    stored = incremental.read_stored(spark, path, correlation.CORRELATION_COLUMNS, mart.schema)
+    stored = incremental.read_stored(spark, path, correlation.CORRELATION_COLUMNS, correlation.CORRELATION_SCHEMA)
     dim = rollup.device_dimension(s.device, s.site, s.interface)
     return _tested("build_incident_correlation", stored, build_device_dimension=dim)
 
@@ -274,13 +280,15 @@ def refresh_incident_correlation(spark: SparkSession, base_dir: str) -> DataFram
     run = new_run_dir(spark, "refresh_incident_correlation")
     target = os.path.join(run, "mart")
     s = Staged(spark, base_dir)
-    checks.enforce_resolution_rate(_resolved(spark, base_dir), DEFAULTS.min_resolution_rate)
+    resolved = _store_resolved(spark, base_dir, run)
+    checks.enforce_resolution_rate(resolved, DEFAULTS.min_resolution_rate)
+    scoped = store_temporary(correlation.in_scope_from_resolved(resolved, s.incident), "scoped-incidents")
     t1 = _latest(spark, s.raw.incident, "opened_ts") - dt.timedelta(hours=24)
-    early = s.incident.where(F.col("opened_ts") < F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz"))
+    early = scoped.where(F.col("opened_ts") < F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz"))
     args = (s.device, s.interface, s.polls, s.syslog, s.change)
     incremental.refresh_incident_correlation(spark, early, *args, target, os.path.join(run, "work-1"))
-    incremental.refresh_incident_correlation(spark, s.incident, *args, target, os.path.join(run, "work-2"))
-    return incremental.read_stored(spark, target, correlation.CORRELATION_COLUMNS)
+    incremental.refresh_incident_correlation(spark, scoped, *args, target, os.path.join(run, "work-2"))
+    return incremental.read_stored(spark, target, correlation.CORRELATION_COLUMNS, correlation.CORRELATION_SCHEMA)
 
 
 def telemetry_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -392,9 +400,12 @@ def _poll_files(base_dir: str) -> str:
     return os.path.join(base_dir, "interface_metric_5m*.parquet")
 
 
-def stream_interface_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the poll table through the hourly rollup into a stored table."""
-    run = new_run_dir(spark, "stream_interface_hourly")
+def stream_interface_hourly(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the poll table through the hourly rollup into a stored table.
+
+    With ``store``, the table and the progress in that folder go on.
+    """
+    run = store or new_run_dir(spark, "stream_interface_hourly")
     target = os.path.join(run, "rollup")
     streaming.stream_hourly_rollup(
         spark, _poll_files(base_dir), target, os.path.join(run, "checkpoint"), os.path.join(run, "work")
@@ -402,9 +413,9 @@ def stream_interface_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return incremental.read_stored(spark, target, rollup.HOURLY_COLUMNS)
 
 
-def stream_interface_performance(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the poll table into the enriched performance mart."""
-    run = new_run_dir(spark, "stream_interface_performance")
+def stream_interface_performance(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the poll table into the enriched performance mart; ``store`` as for the rollup."""
+    run = store or new_run_dir(spark, "stream_interface_performance")
     target = os.path.join(run, "mart")
 
     def inventory_now():
@@ -422,6 +433,15 @@ def stream_interface_performance(spark: SparkSession, base_dir: str) -> DataFram
     return incremental.read_stored(spark, target, rollup.PERFORMANCE_COLUMNS)
 
 
+def stream_incident_correlation(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the incident table into the incident correlation mart; ``store`` as for the rollup."""
+    run = store or new_run_dir(spark, "stream_incident_correlation")
+    target = os.path.join(run, "mart")
+    files = os.path.join(base_dir, "incident*.parquet")
+    incident_stream.stream_incident_correlation(spark, files, base_dir, target, os.path.join(run, "checkpoint"), os.path.join(run, "work"))
+    return incremental.read_stored(spark, target, correlation.CORRELATION_COLUMNS, correlation.CORRELATION_SCHEMA)
+
+
 # -------------------------------------------------------------- inventory ---
 
 
@@ -429,24 +449,20 @@ def _exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return Staged(spark, base_dir).raw.device_export
 
 
-def snapshot_device_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def snapshot_device_history(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Apply each inventory export in time order to a stored type-2 history.
 
-    Each run reads the stored history and writes the next version of it to a
-    new folder (a table is never overwritten while being read).
+    With ``store``, the history in that folder goes on from its last export.
+    Each export rewrites only the days whose versions it opens or closes.
     """
     run = new_run_dir(spark, "snapshot_device_history")
+    target = os.path.join(store or run, "history")
     exports = _exports(spark, base_dir)
     times = [r[0] for r in exports.select("export_ts").distinct().orderBy("export_ts").collect()]
-    history = None
     for i, ts in enumerate(times):
         current = exports.where(F.col("export_ts") == F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
-        path = os.path.join(run, f"history-{i:05d}")
-        write_table(inventory.apply_snapshot(history, current, ts), path)
-        history = spark.read.parquet(path).select(*inventory.HISTORY_COLUMNS)
-    if history is None:
-        return inventory.snapshot_history(exports)
-    return history
+        incremental.refresh_device_history(spark, current, ts, target, os.path.join(run, f"work-{i}"))
+    return incremental.read_stored(spark, target, inventory.HISTORY_COLUMNS) if times else inventory.snapshot_history(exports)
 
 
 def device_as_of_incident(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -507,9 +523,7 @@ def upsert_device_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _corr_and_dim(spark: SparkSession, base_dir: str):
-    s = Staged(spark, base_dir)
-    mart = correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change)
-    return mart, rollup.device_dimension(s.device, s.site, s.interface)
+    return correlation_mart(spark, base_dir), device_dimension(spark, base_dir)
 
 
 def device_count_by_region_class(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -570,10 +584,9 @@ def peak_utilization_hourly_gap_filled(spark: SparkSession, base_dir: str) -> Da
 
 def mean_time_to_resolve_prod_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
     mart, dim = _corr_and_dim(spark, base_dir)
-    prod = mart.join(dim.select("device_id", "environment", "owning_team"), "device_id").where(
-        F.col("environment") == F.lit("prod")
+    return metrics.query_metrics(
+        mart, ["incident_count", "mean_time_to_resolve"], ["owning_team"], F.col("environment") == F.lit("prod"), dim, ("environment",)
     )
-    return metrics.query_metrics(prod, ["incident_count", "mean_time_to_resolve"], ["owning_team"])
 
 
 # ---------------------------------------------------------------- reviews ---
@@ -609,7 +622,7 @@ def find_unplanned_reboots(spark: SparkSession, base_dir: str) -> DataFrame:
 def measure_precursor_lift(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much busier a device's interfaces ran before each incident than normally."""
     s = Staged(spark, base_dir)
-    incidents = store_temporary(correlation.in_scope_incidents(s.incident, s.device), "scoped-incidents")
+    incidents = _scoped_once(s)
     telemetry = correlation.precursor_telemetry(incidents, s.interface, s.polls)
     return reviews.precursor_lift(incidents, telemetry, s.interface, s.polls)
 
@@ -620,6 +633,19 @@ def service_review_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return reviews.service_review(mart, interface_performance(spark, base_dir), dim)
 
 
+def correlate_alarm_storms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts of alarms across devices of a site, with the incidents they led to."""
+    s = Staged(spark, base_dir)
+    matched = resolver.resolve_incidents(s.incident, s.device).where(F.col("device_id").isNotNull())
+    return reviews.alarm_storms(s.raw.syslog_event, s.raw.device, store_temporary(matched.select("device_id", "opened_ts"), "matched-incidents"))
+
+
+def forecast_interface_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend of each monitored interface's busy time and the days until it reaches 80%."""
+    s = Staged(spark, base_dir)
+    return capacity.forecast(s.polls, s.interface)
+
+
 # ----------------------------------------------------------------- checks ---
 
 SOURCE_TABLE_OF = {

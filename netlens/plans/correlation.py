@@ -58,6 +58,15 @@ CORRELATION_COLUMNS = (
     + CHANGE_COLUMNS
     + ["opened_during_change_window", "had_elevated_utilization"]
 )
+#: Types of the mart's columns, to read a stored mart that has no rows and so no files.
+CORRELATION_SCHEMA = """
+    incident_number string, device_id string, match_method string, opened_ts timestamp_ntz, resolved_ts timestamp_ntz, opened_date date,
+    minutes_to_resolve long, is_open boolean, incident_severity string, assignment_group string, short_description string,
+    avg_util_out_prior_window double, peak_util_out_prior_window double, errors_prior_window long, peak_latency_p95_prior_window double,
+    peak_loss_prior_window double, failed_polls_prior_window long, monitored_interfaces_observed long, syslog_events_prior_window long,
+    critical_events_prior_window long, worst_severity_prior_window int, overlapping_change_number string, overlapping_change_type string,
+    overlapping_change_risk string, opened_during_change_window boolean, had_elevated_utilization boolean
+"""
 
 
 def in_scope_incidents(

@@ -1,9 +1,8 @@
 """Incremental maintenance of the stored marts.
 
 Each refresh reads a high-water mark from its own stored table (one small
-aggregate returned to the driver), scans only source rows past the cutoff
-(the literal cutoff reaches the parquet scan as a pushed filter), and merges
-the recomputed rows on the table's key, rewriting only the date partitions
+aggregate returned to the driver), takes only source rows past the cutoff,
+and merges the recomputed rows on the table's key, rewriting only the date partitions
 it touches. A missing or empty target is a first run; ``full_refresh``
 rebuilds from scratch.
 
@@ -11,7 +10,8 @@ rebuilds from scratch.
   aligned and inclusive, global across interfaces;
 * performance mart: the same rule against its own max(metric_hour);
 * incident correlation: only incidents opened strictly after the stored
-  max(opened_ts); stored incidents are never revisited.
+  max(opened_ts); stored incidents are never revisited;
+* device history: only versions that an inventory export opens or closes.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netlens.config import DEFAULTS, Params
-from netlens.plans import correlation, rollup
+from netlens.plans import correlation, inventory, rollup
 from netlens.sources.lake import table_exists, upsert_table, write_table
 
 
@@ -100,7 +100,7 @@ def refresh_interface_performance(
 
 def refresh_incident_correlation(
     spark: SparkSession,
-    staged_incidents: DataFrame,
+    incidents: DataFrame,
     staged_devices: DataFrame,
     staged_interfaces: DataFrame,
     staged_polls: DataFrame,
@@ -111,14 +111,16 @@ def refresh_incident_correlation(
     params: Params = DEFAULTS,
     full_refresh: bool = False,
 ) -> dict:
-    """Create or extend the correlation mart with incidents newer than its newest one."""
+    """Create or extend the correlation mart with incidents newer than its newest one.
+
+    ``incidents`` are those in scope, matched to their devices. They are read
+    several times, so pass a stored table.
+    """
     high = None if full_refresh else stored_max(spark, target, "opened_ts", "opened_date")
-    incidents = staged_incidents
     if high is not None:
-        incidents = staged_incidents.where(F.col("opened_ts") > _ntz(high))
-    scoped = correlation.in_scope_incidents(incidents, staged_devices, params.severities)
+        incidents = incidents.where(F.col("opened_ts") > _ntz(high))
     mart = correlation.incident_correlation(
-        incidents, staged_devices, staged_interfaces, staged_polls, staged_syslog, staged_changes, params, scoped
+        incidents, staged_devices, staged_interfaces, staged_polls, staged_syslog, staged_changes, params, incidents
     )
     if high is None:
         write_table(mart, target, "opened_date", ["opened_ts"])
@@ -127,7 +129,27 @@ def refresh_incident_correlation(
     return {"mode": "incremental", "cutoff": high, "partitions": touched}
 
 
-def read_stored(spark: SparkSession, target: str, columns: list[str], schema: StructType | None = None) -> DataFrame:
+def refresh_device_history(
+    spark: SparkSession, current: DataFrame, run_ts: dt.datetime, target: str, work_dir: str, full_refresh: bool = False
+) -> dict:
+    """Apply one inventory export to the stored version history.
+
+    Only versions that the export opens or closes are merged in, by the date
+    they opened on; all others stay as they are stored.
+    """
+    known = not full_refresh and table_exists(spark, target)
+    history = spark.read.parquet(target).select(*inventory.HISTORY_COLUMNS) if known else None
+    changes = inventory.snapshot_changes(history, current, run_ts).withColumn("valid_from_date", F.col("valid_from").cast("date"))
+    if not known:
+        write_table(changes, target, "valid_from_date", ["device_id"])
+        return {"mode": "full", "cutoff": None}
+    touched = upsert_table(
+        spark, target, changes, ["device_id", "valid_from"], "valid_from_date", work_dir, ["device_id"], key_determines_partition=True
+    )
+    return {"mode": "incremental", "cutoff": run_ts, "partitions": touched}
+
+
+def read_stored(spark: SparkSession, target: str, columns: list[str], schema: StructType | str | None = None) -> DataFrame:
     """A stored mart with its columns in declared order (partition column included).
 
     With a ``schema`` a mart without any rows, and so without files, can be read too.

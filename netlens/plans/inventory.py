@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from netlens.sources.lake import merge_rows
+
 TRACKED = ("lifecycle_state", "owning_team", "site_code")
 SNAPSHOT_COLUMNS = [
     "device_id",
@@ -41,42 +43,35 @@ def _same_tracked(left: str, right: str):
     )
 
 
-def apply_snapshot(history: DataFrame | None, current: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """The history after one snapshot run of ``current`` taken at ``run_ts``.
+def snapshot_changes(history: DataFrame | None, current: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The versions that one snapshot run of ``current`` taken at ``run_ts`` opens or closes.
 
     New devices open a version; a tracked change closes the open version at
-    ``run_ts`` and opens a new one; everything else is kept. An export from
-    before the newest change in the history has been applied already, so
-    applying it again leaves the history as it is.
+    ``run_ts`` and opens a new one. An export from before the newest change in
+    the history has been applied already and changes nothing.
     """
-    if history is not None:
-        newest = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
-        if newest is not None and run_ts < newest:
-            return history.select(*HISTORY_COLUMNS)
     ts = F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")
+    still_open = F.lit(None).cast("timestamp_ntz")
     # Rows repeated within one export are copies; keep one per device.
     cur = current.select(*SNAPSHOT_COLUMNS).dropDuplicates(["device_id"])
     if history is None:
-        return cur.select(*SNAPSHOT_COLUMNS, ts.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+        return cur.select(*SNAPSHOT_COLUMNS, ts.alias("valid_from"), still_open.alias("valid_to"))
+    newest = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    if newest is not None and run_ts < newest:
+        return history.select(*HISTORY_COLUMNS).where(F.lit(False))
     open_v = history.where(F.col("valid_to").isNull())
-    closed_v = history.where(F.col("valid_to").isNotNull())
-    joined = open_v.alias("o").join(cur.alias("c"), F.col("o.device_id") == F.col("c.device_id"), "full_outer")
-    same = _same_tracked("o", "c")
-    changed = F.col("o.device_id").isNotNull() & F.col("c.device_id").isNotNull() & ~same
-    new_dev = F.col("o.device_id").isNull()
-
-    kept_open = joined.where(F.col("o.device_id").isNotNull() & ~changed).select(
-        *[F.col(f"o.{c}").alias(c) for c in HISTORY_COLUMNS]
-    )
-    closed_now = joined.where(changed).select(
-        *[F.col(f"o.{c}").alias(c) for c in SNAPSHOT_COLUMNS], F.col("o.valid_from"), ts.alias("valid_to")
-    )
-    opened = joined.where(changed | new_dev).select(
-        *[F.col(f"c.{c}").alias(c) for c in SNAPSHOT_COLUMNS],
-        ts.alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-    )
-    return reduce(DataFrame.unionByName, [closed_v.select(*HISTORY_COLUMNS), kept_open, closed_now, opened])
+    joined = cur.alias("c").join(open_v.alias("o"), F.col("o.device_id") == F.col("c.device_id"), "left")
+    known = F.col("o.device_id").isNotNull()
+    moved = joined.where(~known | ~_same_tracked("o", "c"))
+    closed = moved.where(known).select(*[F.col(f"o.{c}").alias(c) for c in SNAPSHOT_COLUMNS], "o.valid_from", ts.alias("valid_to"))
+    opened = moved.select(*[F.col(f"c.{c}").alias(c) for c in SNAPSHOT_COLUMNS], ts.alias("valid_from"), still_open.alias("valid_to"))
+    return closed.unionByName(opened)
+
+
+def apply_snapshot(history: DataFrame | None, current: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The whole history after one snapshot run; versions that it doesn't change are kept."""
+    changes = snapshot_changes(history, current, run_ts)
+    return changes if history is None else merge_rows(history.select(*HISTORY_COLUMNS), changes, ["device_id", "valid_from"])
 
 
 def snapshot_history(exports: DataFrame, ts_col: str = "export_ts") -> DataFrame:

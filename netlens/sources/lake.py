@@ -176,3 +176,13 @@ def upsert_table(
             folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
             nothing.write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={folder}"))
     return touched
+
+
+def upserted_rows(spark: SparkSession, staging_dir: str) -> int:
+    """How many rows the upsert that used ``staging_dir`` wrote: inserted and replaced ones."""
+    return spark.read.parquet(os.path.join(staging_dir, "updates")).count()
+
+
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a stored table; 0 if it is absent."""
+    return spark.read.parquet(path).count() if table_exists(spark, path) else 0

@@ -60,12 +60,13 @@ def hourly_windows(raw_polls: DataFrame, lateness: str = LATENESS) -> DataFrame:
     )
 
 
-def _run(
+def run_available(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
-    timeout_seconds: int | None,
+    timeout_seconds: int | None = None,
 ) -> None:
+    """Send what the stream has now to ``sink`` batch by batch, then stop; progress is kept in ``checkpoint``."""
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -102,7 +103,7 @@ def stream_hourly_rollup(
         )
 
     stream = hourly_windows(read_poll_stream(spark, source, max_files_per_trigger))
-    _run(stream, sink, checkpoint, timeout_seconds)
+    run_available(stream, sink, checkpoint, timeout_seconds)
 
 
 def stream_performance_mart(
@@ -137,4 +138,4 @@ def stream_performance_mart(
         )
 
     stream = hourly_windows(read_poll_stream(spark, source, max_files_per_trigger))
-    _run(stream, sink, checkpoint, timeout_seconds)
+    run_available(stream, sink, checkpoint, timeout_seconds)
