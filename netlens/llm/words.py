@@ -1,9 +1,9 @@
-"""Cutting texts into words that a byte-level BPE encodes independently.
+"""Cutting texts into pieces that a byte-level BPE encodes independently.
 
 The split pattern of these tokenizers never joins a word to the white space
-that follows it. A text can therefore be cut before every run of white space,
-and the words' ids put together are those of the whole text. Words repeat, so
-most of them are encoded once and then looked up.
+that follows it, nor letters to a punctuation mark or digit after them. A text
+can therefore be cut there, and the pieces' ids put together are those of the
+whole text. Pieces repeat, so most of them are encoded once and then looked up.
 """
 
 from __future__ import annotations
@@ -12,25 +12,24 @@ import re
 from collections.abc import Callable, Iterable
 
 #: White space in the split pattern (the Unicode property of that name).
-SPACE = "\t-\r \x85\xa0  -     　"
-_BEFORE_SPACE = re.compile(r"\s ")
-_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Latin letters; words in other scripts are cut at white space only.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: A plain word, a line break before one, or whatever reaches to the next white space.
+_PIECE = re.compile(rf" ?[{_LETTERS}]+(?=[{SPACE}!-@\[-`{{-~]|\Z)|\n(?=[{_LETTERS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Texts cut up at once, in characters.
 BLOCK = 1 << 20
 
 
 def cut(text: str) -> list[str]:
-    """The text cut before runs of white space; joined they are the text."""
-    if _BEFORE_SPACE.search(text):
-        return _WORD.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
+    """The text cut where no token can reach across; joined the pieces are the text."""
+    return _PIECE.findall(text)
 
 
 class Memo:
-    """Encodes texts word by word with ``encode``, which maps words to packed ids.
+    """Encodes texts piece by piece with ``encode``, which maps pieces to packed ids.
 
-    Known words are looked up. They are forgotten once there are ``limit`` of
+    Known pieces are looked up. They are forgotten once there are ``limit`` of
     them, so memory stays bounded.
     """
 
