@@ -4,8 +4,10 @@ The page streams through the standard library's HTML parser. Every block of
 text becomes a line with the number of characters for each tag in it. Smoothed
 over neighbouring lines, this ratio is high in articles and low in menus and
 link lists; a threshold between the two clusters marks the content. The region
-around most of the marked text is then taken whole, so its headings and short
-paragraphs stay, without the parts that are never content.
+around the marked text is then taken whole, so its headings and short
+paragraphs stay, without forms, sidebars and other parts beside the content. As
+pages are also wrapped whole in such elements, these are left out only once it
+is known that the text isn't in them.
 """
 
 from __future__ import annotations
@@ -29,50 +31,73 @@ BLOCKS = set(
 SCOPES = BLOCKS - {"p", "li", "dd", "dt", "tr"} | {"td", "th"}
 #: What one start tag closes by itself.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-SKIPPED = set("aside audio button canvas dialog footer form head iframe input label menu nav noscript object script select style svg template textarea title video".split())
+#: Elements whose text is never content.
+NEVER = set("audio button canvas iframe input label object script select style svg template textarea title video".split())
+#: Elements that stand beside the content, and others that hold it only if they wrap the page.
+BESIDE = set("aside dialog footer menu nav".split())
+SKIPPED = BESIDE | {"form", "head", "noscript"}
 ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
 #: Words in class names and ids of parts that aren't content.
 MARKS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar "
     "navigation newsletter notice popup promo promoted reactions related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription widget".split()
 )
+#: Those of them for parts that can be longer than the content.
+THREADS = set("comment comments disqus reactions related replies reply respond".split())
 REGIONS = {"article", "main"}
 #: A tag that the end of a cut-off page leaves open.
 _OPEN_TAG = re.compile(r"<[/!?A-Za-z][^<>]*\Z")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Lines over which the ratio is smoothed: standard deviation of the Gaussian.
 SIGMA = 1.5
+#: Characters for each tag that only running text has.
+PROSE = 20
+#: How many times the other text a part beside the content must hold to be the content.
+NEARLY_ALL = 10
 
 
 class _Lines(HTMLParser):
-    """Collects (text, ratio, enclosing elements, whether it may be content)."""
+    """Collects blocks of text with their enclosing elements and tags."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, float, tuple[int, ...]]] = []
+        self.blocks: list[tuple[list[tuple[str, int]], int, tuple[int, ...]]] = []  # pieces with their skipped element, tags, enclosing elements
         self.kinds: list[str] = []  # of numbered elements
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, whether skipped
-        self.text: list[str] = []
+        self.parents: list[int] = []
+        self.skipped: dict[int, tuple[int, int]] = {}  # the next one around it, and how many times the other text it must hold to stay
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, number, innermost skipped element, whether never content
+        self.text: list[tuple[str, int]] = []
         self.tags = 0
 
     def flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, len(text) / max(1, self.tags), tuple(n for _, n, _ in self.open if n >= 0)))
-            self.tags = 0
-        self.text = []
-
-    def _skips(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        if self.text:
+            self.blocks.append((self.text, self.tags, tuple(n for _, n, _, _ in self.open if n >= 0)))
+            self.text, self.tags = [], 0
+
+    def lines(self, dropped: set[int]) -> list[tuple[str, float, tuple[int, ...]]]:
+        """(text, ratio, enclosing elements) of all blocks, without the text of ``dropped`` elements."""
+        out, tags = [], 0
+        for pieces, more, inside in self.blocks:
+            tags += more
+            text = " ".join("".join([t for t, skipped in pieces if skipped not in dropped]).split())
+            if text:
+                out.append((text, len(text) / max(1, tags), inside))
+                tags = 0
+        return out
+
+    def _skips(self, tag: str, attrs: dict[str, str | None]) -> int:
+        """0 for what may be content, else how many times the other text it must hold to be."""
         if tag in ("html", "body"):
-            return False
+            return 0
         if tag in SKIPPED or "hidden" in attrs or attrs.get("role") in ROLES or attrs.get("aria-hidden") == "true":
-            return True
-        if tag == "header" and not any(t in REGIONS for t, _, _ in self.open):
-            return True
-        if tag in REGIONS and not any(t == "article" for t, _, _ in self.open):
-            return False
+            return NEARLY_ALL if tag in BESIDE else 1
+        if tag == "header" and not any(t in REGIONS for t, *_ in self.open):
+            return 1
+        if tag in REGIONS and not any(t == "article" for t, *_ in self.open):
+            return 0
         names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return bool(MARKS.intersection(w.lower() for w in _NAME_WORDS.findall(names)))
+        marks = MARKS.intersection(w.lower() for w in _NAME_WORDS.findall(names))
+        return NEARLY_ALL if marks & THREADS else int(bool(marks))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -81,16 +106,23 @@ class _Lines(HTMLParser):
                 self.open.pop()
         self.tags += 1
         if tag in ("br", "td", "th"):
-            self.text.append(" ")
+            self.text.append((" ", -1))
         if tag in VOID:
             return
         if tag in CLOSES:
             self._close(CLOSES[tag])
+        _, _, around, never = self.open[-1] if self.open else ("", -1, -1, False)
+        never = never or tag in NEVER
+        least = 0 if never else self._skips(tag, dict(attrs))
         number = -1
-        if tag in SCOPES:
+        if tag in SCOPES or least:
             number = len(self.kinds)
             self.kinds.append(tag)
-        self.open.append((tag, number, bool(self.open and self.open[-1][2]) or self._skips(tag, dict(attrs))))
+            self.parents.append(next((n for _, n, _, _ in reversed(self.open) if n >= 0), -1))
+        if least:
+            self.skipped[number] = around, least
+            around = number
+        self.open.append((tag, number, around, never))
 
     def _close(self, tags: set[str]) -> None:
         """Close the innermost of ``tags`` and all within, unless a scope lies between."""
@@ -108,12 +140,15 @@ class _Lines(HTMLParser):
         self._close({tag})
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        if not (self.open and self.open[-1][3]):
+            self.text.append((data, self.open[-1][2] if self.open else -1))
 
 
 def _content(ratios: np.ndarray) -> np.ndarray:
-    """Which lines belong to the cluster of high smoothed ratios."""
+    """Which lines are running text or belong to the cluster of high smoothed ratios.
+
+    A line of low ratio isn't content just because it stands next to some.
+    """
     reach = int(3 * SIGMA)
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
     weight = np.convolve(np.ones(len(ratios)), bell)[reach:-reach]
@@ -126,7 +161,51 @@ def _content(ratios: np.ndarray) -> np.ndarray:
         last, edge = edge, (smooth[high].mean() + smooth[~high].mean()) / 2
         if edge == last:
             break
-    return smooth >= edge
+    high = smooth >= edge
+    own = high & (np.log1p(ratios) >= edge) | (ratios >= PROSE)
+    return own if own.any() else high
+
+
+def _beside(parser: _Lines) -> set[int]:
+    """The skipped elements that stand beside the content, with all skipped ones in them.
+
+    The others wrap it: they hold <main>, or more of the marked text than lies
+    outside all skipped elements. Those around an article are tried first. Menus,
+    comments and the like must hold nearly all of it, as running text, and no
+    article or <main> may be elsewhere.
+    """
+    dropped = set(parser.skipped)
+    if not dropped:
+        return dropped
+    lines = parser.lines(set())
+    marked = _content(np.array([ratio for _, ratio, _ in lines])) if lines else []
+    filled = [block for block in parser.blocks if any(text.strip() for text, _ in block[0])]
+    size, holds = dict.fromkeys(dropped, 0), dict.fromkeys(dropped, 0)
+    found = []  # marked text: its length, the skipped elements around it, whether it is in a region
+    prose = set()
+    for (pieces, _, inside), (_, ratio, _), content in zip(filled, lines, marked):
+        regions = [n for n in inside if parser.kinds[n] in REGIONS]
+        for text, skipped in pieces if content else ():
+            around = set()
+            while skipped >= 0:
+                around.add(skipped)
+                size[skipped] += len(text)
+                holds[skipped] = max([holds[skipped], *(2 if parser.kinds[n] == "main" else 1 for n in regions if n > skipped)])
+                skipped = parser.skipped[skipped][0]
+            found.append((len(text), around, bool(regions)))
+            if ratio >= PROSE:
+                prose |= around
+    while True:
+        outside = [(n, region) for n, around, region in found if not around & dropped]
+        left, free = sum(n for n, _ in outside), any(region for _, region in outside)
+        fits = {}
+        for n in dropped:
+            around, least = parser.skipped[n]
+            if size[n] and around not in dropped and (holds[n] == 2 or size[n] > least * left and (least == 1 or n in prose and not free)):
+                fits[n] = (holds[n] if least == 1 or holds[n] == 2 else -1, size[n])
+        if not fits:
+            return dropped
+        dropped.remove(max(fits, key=fits.get))
 
 
 def main_text(html: str | None) -> str:
@@ -135,7 +214,7 @@ def main_text(html: str | None) -> str:
     parser.feed(_OPEN_TAG.sub("", html or ""))
     parser.close()
     parser.flush()
-    lines = parser.lines
+    lines = parser.lines(_beside(parser))
     if not lines:
         return ""
     marked = _content(np.array([ratio for _, ratio, _ in lines]))
@@ -153,7 +232,7 @@ def main_text(html: str | None) -> str:
     inner = [i for i, (_, _, inside) in enumerate(lines) if best is None or best in inside]
     if best is None or parser.kinds[best] in ("html", "body"):  # no region of its own: from the first to the last marked line
         at = np.flatnonzero(marked)
-        inner = [i for i in inner if at[0] <= i <= at[-1] or lines[i][1] >= 20]
+        inner = [i for i in inner if at[0] <= i <= at[-1] or lines[i][1] >= PROSE]
     return "\n\n".join(lines[i][0] for i in inner)
 
 
