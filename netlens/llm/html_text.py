@@ -45,6 +45,8 @@ MARKS = set(
 #: Those of them for parts that can be longer than the content.
 THREADS = set("comment comments disqus reactions related replies reply respond".split())
 REGIONS = {"article", "main"}
+#: Elements that hold a single block of text.
+TEXTS = set("address blockquote figcaption h1 h2 h3 h4 h5 h6 pre".split())
 #: A tag that the end of a cut-off page leaves open.
 _OPEN_TAG = re.compile(r"<[/!?A-Za-z][^<>]*\Z")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -62,6 +64,8 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[list[tuple[str, int]], int, tuple[int, ...]]] = []  # pieces with their skipped element, tags, enclosing elements
+        self.linked: list[bool] = []  # whether a block is nothing but links
+        self.plain = False  # whether the block that is being read has text outside links
         self.kinds: list[str] = []  # of numbered elements
         self.parents: list[int] = []
         self.skipped: dict[int, tuple[int, int]] = {}  # the next one around it, and how many times the other text it must hold to stay
@@ -72,16 +76,17 @@ class _Lines(HTMLParser):
     def flush(self) -> None:
         if self.text:
             self.blocks.append((self.text, self.tags, tuple(n for _, n, _, _ in self.open if n >= 0)))
-            self.text, self.tags = [], 0
+            self.linked.append(not self.plain)
+            self.text, self.tags, self.plain = [], 0, False
 
-    def lines(self, dropped: set[int]) -> list[tuple[str, float, tuple[int, ...]]]:
-        """(text, ratio, enclosing elements) of all blocks, without the text of ``dropped`` elements."""
+    def lines(self, dropped: set[int]) -> list[tuple[str, float, tuple[int, ...], bool]]:
+        """(text, ratio, enclosing elements, whether only links) of all blocks, without the text of ``dropped`` elements."""
         out, tags = [], 0
-        for pieces, more, inside in self.blocks:
+        for (pieces, more, inside), linked in zip(self.blocks, self.linked):
             tags += more
             text = " ".join("".join([t for t, skipped in pieces if skipped not in dropped]).split())
             if text:
-                out.append((text, len(text) / max(1, tags), inside))
+                out.append((text, len(text) / max(1, tags), inside, linked))
                 tags = 0
         return out
 
@@ -142,12 +147,15 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][3]):
             self.text.append((data, self.open[-1][2] if self.open else -1))
+            if not self.plain and any(c.isalnum() for c in data):
+                self.plain = not any(tag == "a" for tag, *_ in self.open)
 
 
-def _content(ratios: np.ndarray) -> np.ndarray:
-    """Which lines are running text or belong to the cluster of high smoothed ratios.
+def _content(ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are content by themselves, and which are or stand next to some.
 
-    A line of low ratio isn't content just because it stands next to some.
+    The latter are running text or belong to the cluster of high smoothed
+    ratios; the former have a high ratio of their own, too.
     """
     reach = int(3 * SIGMA)
     bell = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
@@ -163,7 +171,7 @@ def _content(ratios: np.ndarray) -> np.ndarray:
             break
     high = smooth >= edge
     own = high & (np.log1p(ratios) >= edge) | (ratios >= PROSE)
-    return own if own.any() else high
+    return own if own.any() else high, high | own
 
 
 def _beside(parser: _Lines) -> set[int]:
@@ -178,12 +186,12 @@ def _beside(parser: _Lines) -> set[int]:
     if not dropped:
         return dropped
     lines = parser.lines(set())
-    marked = _content(np.array([ratio for _, ratio, _ in lines])) if lines else []
+    marked = _content(np.array([line[1] for line in lines]))[0] if lines else []
     filled = [block for block in parser.blocks if any(text.strip() for text, _ in block[0])]
     size, holds = dict.fromkeys(dropped, 0), dict.fromkeys(dropped, 0)
     found = []  # marked text: its length, the skipped elements around it, whether it is in a region
     prose = set()
-    for (pieces, _, inside), (_, ratio, _), content in zip(filled, lines, marked):
+    for (pieces, _, inside), (_, ratio, *_), content in zip(filled, lines, marked):
         regions = [n for n in inside if parser.kinds[n] in REGIONS]
         for text, skipped in pieces if content else ():
             around = set()
@@ -217,23 +225,36 @@ def main_text(html: str | None) -> str:
     lines = parser.lines(_beside(parser))
     if not lines:
         return ""
-    marked = _content(np.array([ratio for _, ratio, _ in lines]))
+    marked, near = _content(np.array([line[1] for line in lines]))
     held: dict[int, int] = {}
-    for (text, _, inside), content in zip(lines, marked):
+    for (text, _, inside, _), content in zip(lines, marked):
         for number in inside if content else ():
             held[number] = held.get(number, 0) + len(text)
     regions = [n for n in held if parser.kinds[n] in REGIONS]
-    if regions:  # the outermost of those with most of the marked text
+    if regions:  # the outermost of those with most of the marked text, and articles beside it
         best = max(regions, key=lambda n: (held[n], -n))
-        return "\n\n".join(text for text, _, inside in lines if best in inside)
-    total = sum(len(text) for (text, _, _), content in zip(lines, marked) if content)
-    whole = [n for n, size in held.items() if size >= 0.9 * total]
-    best = max(whole) if whole else None  # the innermost, as elements are numbered from outside
-    inner = [i for i, (_, _, inside) in enumerate(lines) if best is None or best in inside]
-    if best is None or parser.kinds[best] in ("html", "body"):  # no region of its own: from the first to the last marked line
-        at = np.flatnonzero(marked)
-        inner = [i for i in inner if at[0] <= i <= at[-1] or lines[i][1] >= PROSE]
-    return "\n\n".join(lines[i][0] for i in inner)
+        beside = {n for n in regions if parser.kinds[n] == parser.kinds[best] == "article" and parser.parents[n] == parser.parents[best]}
+        return "\n\n".join(text for text, _, inside, _ in lines if best in inside or not beside.isdisjoint(inside))
+    return "\n\n".join(lines[i][0] for i in _without_region(parser, lines, marked, near, held))
+
+
+def _without_region(parser: _Lines, lines: list[tuple], marked: np.ndarray, near: np.ndarray, held: dict[int, int]) -> list[int]:
+    """The lines of the smallest element around all marked text, and from the title to there."""
+    total = sum(len(line[0]) for line, content in zip(lines, marked) if content)
+    best = max((n for n, size in held.items() if size == total), default=None)  # elements are numbered from outside
+    if best is None or parser.kinds[best] in ("html", "body"):  # from the first to the last, and what shares an element with marked text
+        at = np.flatnonzero(near)
+        home = [next((n for n in reversed(inside) if parser.kinds[n] not in TEXTS), -1) for _, _, inside, _ in lines]
+        homes = {h for h, content in zip(home, marked) if content}
+        inner = {i for i in range(len(lines)) if at[0] <= i <= at[-1] or home[i] in homes and not lines[i][3]}
+    else:
+        inner = {i for i, line in enumerate(lines) if best in line[2]}
+    first = min(inner)
+    kinds = [{parser.kinds[n] for n in line[2]} for line in lines]
+    if not any("h1" in kinds[i] for i in inner):
+        titles = [i for i in range(first) if "h1" in kinds[i]] or [i for i in range(first) if "h2" in kinds[i]]
+        inner.update(i for i in range(titles[-1] if titles else first, first) if not lines[i][3] or i == titles[-1])
+    return sorted(inner)
 
 
 def extract(pages: DataFrame) -> DataFrame:
