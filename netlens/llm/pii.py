@@ -30,6 +30,7 @@ BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "secret", "account", "id")
 
 _DIGIT = re.compile(r"[0-9]")
+_ALNUM = re.compile(r"[^\W_]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 # Only whole runs of digits can start a match, so looking at their beginnings is enough.
@@ -134,8 +135,25 @@ def _shape(kind: str, found: str, before: str, after: str) -> list[int]:
 SHAPE_SIZES = (len(KINDS), 4, 5, 2, 4, 4)
 
 
+def _covered(text: str, start: int, end: int, taken: list[tuple[int, int]], i: int) -> bool:
+    """Whether the exact spans from the ``i``-th on leave no letters or digits of a suspect but a name before them."""
+    named = text[taken[i][0] - 1 : taken[i][0]] == "=" and not _DIGIT.search(text, start, taken[i][0])
+    at = taken[i][0] if named else start
+    while i < len(taken) and taken[i][0] < end:
+        if _ALNUM.search(text, at, taken[i][0]):
+            return False
+        at = max(at, taken[i][1])
+        i += 1
+    return not _ALNUM.search(text, at, end)
+
+
 def suspects(text: str, exact: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int, list[int], list[int]]]:
-    """(kind, start, end, votes, shape) of suspicious spans apart from the exact ones and each other."""
+    """(kind, start, end, votes, shape) of suspicious spans apart from each other.
+
+    Those within exact spans are left out, and so are exact spans with only a
+    name and an equals sign before them. A secret that holds the digits of a
+    card number stays.
+    """
     taken = sorted((start, end) for _, start, end in exact)
     needs = {kind: _SPELLED_AT if kind == "email" else _DIGIT for kind, _ in SUSPECTS}
     possible = {need for need in (_DIGIT, _SPELLED_AT) if need.search(text)}
@@ -145,7 +163,7 @@ def suspects(text: str, exact: list[tuple[str, int, int]]) -> Iterator[tuple[str
         end = -minus_end
         while i < len(taken) and taken[i][1] <= start:
             i += 1
-        if start < reach or i < len(taken) and taken[i][0] < end:
+        if start < reach or i < len(taken) and taken[i][0] < end and _covered(text, start, end, taken, i):
             continue
         reach = end
         around = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + 1]
