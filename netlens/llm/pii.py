@@ -75,7 +75,7 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
 _SPELLED_AT = re.compile(r"[\[(](?:at|AT)[\])]")
 #: Shapes worth a vote. All but spelled-out e-mail addresses contain digits.
 SUSPECTS = (
-    ("secret", re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,512}(?![A-Za-z0-9_/+=-])")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+")),
     ("account", re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")),
     ("id", re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")),
     ("phone", re.compile(r"(?<![0-9)+(])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")),
