@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,18 @@ def links(prints: DataFrame) -> DataFrame:
     return around.where(F.size("members") > 1).select(F.explode("members").alias("a"), F.array_min("members").alias("b"))
 
 
+def _grouped(docs: DataFrame, keep: list[str], first: Column) -> DataFrame:
+    """``keep``, fp and component_id of every document: the smallest ``first`` that links lead to."""
+    simhash = F.pandas_udf(_fingerprints, T.LongType())
+    rows = stored(docs.select(*keep, simhash("text").alias("fp")), "simhash-prints")
+    prints = stored(rows.groupBy("fp").agg(F.min(first).alias("first_id")), "simhash-distinct")
+    roots = components(links(prints.select("fp")))
+    placed = prints.join(roots, prints["fp"] == roots["node"], "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
+    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = placed.join(smallest, "root").select(F.col("fp").alias("_fp"), "component_id")
+    return rows.join(named, F.col("fp") == F.col("_fp")).select(*keep, "fp", "component_id")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, fingerprint (hex), component_id.
 
@@ -87,23 +99,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     like others. Null ids count for nothing in a component; one of null ids
     alone has a null component_id.
     """
-    simhash = F.pandas_udf(_fingerprints, T.LongType())
-    rows = stored(docs.select("doc_id", simhash("text").alias("fp")), "simhash-prints")
-    prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    roots = components(links(prints.select("fp")))
-    placed = prints.join(roots, prints["fp"] == roots["node"], "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(smallest, "root").select(F.col("fp").alias("_fp"), "component_id")
-    joined = rows.join(named, F.col("fp") == F.col("_fp"))
-    return joined.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    grouped = _grouped(docs, ["doc_id"], F.col("doc_id"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each component: that of its smallest doc_id.
 
-    Of repeated rows one stays. Documents without an id have nothing to be told
-    apart by and stay.
+    Rows are told apart by id and a hash of the text, so different texts that
+    share an id are judged each by its own component. Of repeated rows one
+    stays. Documents without an id stay.
     """
-    dropped = stored(near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_doc_id")).distinct(), "simhash-dropped")
-    kept = docs.join(dropped, F.col("doc_id") == F.col("_doc_id"), "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    docs = docs.withColumn("_content", F.xxhash64("text"))
+    first = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_content"))
+    others = _grouped(docs, ["doc_id", "_content"], first).where("doc_id != component_id.doc_id or doc_id is not null and _content != component_id._content")
+    dropped = stored(others.select(F.col("doc_id").alias("_dropped_id"), F.col("_content").alias("_dropped_content")).distinct(), "simhash-dropped")
+    kept = docs.join(dropped, (F.col("doc_id") == F.col("_dropped_id")) & (F.col("_content") == F.col("_dropped_content")), "left_anti")
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "_content"]).union(kept.where("doc_id is null")).drop("_content")
