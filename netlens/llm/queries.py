@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes (spark, base_dir) and returns a DataFrame.
 
-``base_dir`` holds ``documents``, ``pages``, ``conversations`` and ``labels`` as
-Parquet. Tokenizer files are found in the folder that TOKENIZER_DIR names.
+``base_dir`` holds ``documents``, ``pages``, ``conversations``, ``labels`` and
+``benchmark`` as Parquet. Tokenizer files are found in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netlens.llm import bpe, chat_collapse, html_text, mixing, pii, quality_classifier, quality_rules, simhash_dedup, token_shards, winnowing
+from netlens.llm import (
+    bpe, chat_collapse, filter_audit, html_text, lexical_search, mixing, pii, quality_classifier, quality_rules, simhash_dedup, token_shards, warc, winnowing,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -71,3 +73,18 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"]
     return quality_rules.document_quality(_table(spark, base_dir, "documents")).select(columns)
+
+
+def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all web pages as WARC files and list the records they hold."""
+    return warc.archived_pages(_table(spark, base_dir, "pages")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five document filters removes, per source and for every order of the filters."""
+    return filter_audit.audit(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def benchmark_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
