@@ -44,7 +44,16 @@ MARKS = set(
 )
 #: Those of them for parts that can be longer than the content.
 THREADS = set("comment comments disqus reactions related replies reply respond".split())
+#: Whole class names of parts inside an article that don't belong to it. A single word in a name says nothing there.
+PARTS = set(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments comment-list comments-area comments-section disqus newsletter "
+    "newsletter-signup promo promoted reactions related-articles related-links related-posts related-stories replies respond share share-buttons "
+    "sharing sidebar social social-share sponsored subscribe".split()
+)
+#: Ids that do so; most ids inside an article are made from its headings.
+PART_IDS = set("comments disqus_thread related-posts respond sidebar".split())
 REGIONS = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold a single block of text.
 TEXTS = set("address blockquote figcaption h1 h2 h3 h4 h5 h6 pre".split())
 #: A tag that the end of a cut-off page leaves open.
@@ -100,7 +109,12 @@ class _Lines(HTMLParser):
             return 1
         if tag in REGIONS and not any(t == "article" for t, *_ in self.open):
             return 0
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
+        if tag not in BLOCKS or tag in HEADINGS:
+            return 0
+        classes, own_id = attrs.get("class") or "", attrs.get("id") or ""
+        names = f"{classes} {own_id}"
+        if any(t in REGIONS for t, *_ in self.open):
+            names = " ".join(PARTS.intersection(classes.lower().split()) | PART_IDS.intersection([own_id.lower()]))
         marks = MARKS.intersection(w.lower() for w in _NAME_WORDS.findall(names))
         return NEARLY_ALL if marks & THREADS else int(bool(marks))
 
@@ -258,7 +272,11 @@ def _without_region(parser: _Lines, lines: list[tuple], marked: np.ndarray, near
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """Per page: page_id, url, text, n_chars. A null or empty page has an empty text."""
+    """Per page: page_id, url, text, n_chars.
+
+    A null or empty page has an empty text. Pages of any length are read whole,
+    and each of several rows that repeat gets its text.
+    """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:

@@ -3,7 +3,7 @@
 Words that end alike share their states. Every transition carries how many
 words sort before those it leads to; summed along a word they give its number,
 which finds its ids. The file is memory-mapped, so processes on one machine
-share a single copy, and opening it reads nothing.
+share a single copy.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 import mmap
 import struct
 
+import numpy as np
+
 HEADER = struct.Struct("<4I")
 
 
@@ -37,23 +39,22 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
     close(0)
     states[(path[0][0], tuple(map(tuple, path[0][1])), "root")] = len(states)
 
-    first, final, labels, targets, skips, below = [0], bytearray(), bytearray(), [], [], []
-    for ends, steps, *_ in states:  # targets come before the states that lead to them
+    steps_at, targets, skips, final, below = [], [], [], bytearray(), []
+    for state, (ends, steps, *_) in enumerate(states):  # targets come before the states that lead to them
         seen = int(ends)
         for byte, target in steps:
-            labels.append(byte)
+            steps_at.append(state << 8 | byte)
             targets.append(target)
             skips.append(seen)
             seen += below[target]
         below.append(seen)
         final.append(ends)
-        first.append(len(labels))
     at, ids = [0], []
     for word in words:
         ids += entries[word]
         at.append(len(ids))
-    numbers = [*first, *targets, *skips, *at, *ids]
-    return HEADER.pack(len(final), len(labels), len(words), len(ids)) + struct.pack(f"<{len(numbers)}I", *numbers) + bytes(final) + bytes(labels)
+    numbers = [*steps_at, *targets, *skips, *at, *ids]
+    return HEADER.pack(len(final), len(targets), len(words), len(ids)) + struct.pack(f"<{len(numbers)}I", *numbers) + bytes(final)
 
 
 class Lexicon:
@@ -61,23 +62,33 @@ class Lexicon:
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
-            self.data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        states, steps, words, ids = HEADER.unpack_from(self.data)
-        numbers, at = memoryview(self.data), HEADER.size
-        parts = []
-        for n in (states + 1, steps, steps, words + 1, ids):
-            parts.append(numbers[at : at + 4 * n].cast("I"))
+            data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+        states, steps, words, ids = HEADER.unpack_from(data)
+        at, parts = HEADER.size, []
+        for n in (steps, steps, steps, words + 1, ids):
+            parts.append(np.frombuffer(data, "<u4", n, at))
             at += 4 * n
-        self.first, self.targets, self.skips, self.at, self.ids = parts
-        self.final, self.labels, self.root = at, at + states, states - 1
+        self.steps, self.targets, self.skips, self.at, self.ids = parts
+        self.final, self.root = np.frombuffer(data, np.bool_, states, at), states - 1
+
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of many words, -1 for those that aren't in the lexicon.
 
-    def find(self, word: bytes) -> list[int] | None:
-        """The word's ids, or None if it isn't in the lexicon."""
-        state, number, first, find, labels = self.root, 0, self.first, self.data.find, self.labels
-        for i in range(len(word)):
-            step = find(word[i : i + 1], labels + first[state], labels + first[state + 1]) - labels
-            if step < 0:
-                return None
-            number += self.skips[step]
-            state = self.targets[step]
-        return self.ids[self.at[number] : self.at[number + 1]].tolist() if self.data[self.final + state] else None
+        ``data`` holds their bytes, word i from ``starts[i]`` to ``ends[i]``. All
+        words take a step at a time together. The ids of word number n are
+        ``ids[at[n]:at[n + 1]]``.
+        """
+        out = np.full(len(starts), -1, np.int64)
+        word, state, number, place = np.arange(len(starts)), np.full(len(starts), self.root), np.zeros(len(starts), np.int64), starts
+        while len(word):
+            done = place == ends[word]
+            ends_here = done & self.final[state]
+            out[word[ends_here]] = number[ends_here]
+            word, state, number, place = (a[~done] for a in (word, state, number, place))
+            step = state << 8 | data[place]
+            found = np.searchsorted(self.steps, step.astype(np.uint32))
+            known = found < len(self.steps)
+            known[known] = self.steps[found[known]] == step[known]
+            found, word, place = found[known], word[known], place[known] + 1
+            number, state = number[known] + self.skips[found], self.targets[found].astype(np.int64)
+        return out

@@ -81,7 +81,8 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
 
     ``sizes`` has doc_id, source and size. Each round goes through the documents
     not drawn yet that fit into the open words, in ticket order, up to the first
-    that would overshoot.
+    that would overshoot. Last, one more document is drawn if the words taken
+    then come nearer to the target.
     """
     sizes = stored(sizes.select("source", "size", _ticket().alias("ticket")), "mix-sizes")
     plan = fill(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -107,12 +108,21 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
         plan = plan.join(edges, F.col("source").eqNullSafe(F.col("_source")), "left").join(cut, F.col("source").eqNullSafe(F.col("_s")), "left")
         left = gap - F.coalesce("filled", F.lit(0)) - F.coalesce("more", F.lit(0))
         plan = plan.select("*", left.alias(f"gap_{k + 1}")).drop("_source", "_s", "filled", "edge", "more")
-    return stored(plan, "mix-plan")
+    plan, gap = stored(plan, "mix-plan"), F.col(f"gap_{ROUNDS}")
+    rest = _with_plan(sizes, plan).where(~_chosen(ROUNDS) & (F.col("size") > 0) & (F.col("size") < 2 * gap))
+    rest = rest.groupBy("source", "ticket").agg(F.sum("size").alias("words"), F.first(gap).alias("gap"))
+    nearest = rest.where("words < 2 * gap").groupBy(F.col("source").alias("_source")).agg(F.min(F.struct(F.abs(F.col("words") - F.col("gap")), "ticket"))["ticket"].alias("last"))
+    return stored(plan.join(nearest, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source"), "mix-plan")
+
+
+def _drawn() -> Column:
+    """Whether a document supplies words beyond the whole passes."""
+    return (_chosen(ROUNDS) | F.coalesce(F.col("ticket") == F.col("last"), F.lit(False))) & (F.col("size") > 0)
 
 
 def copies() -> Column:
     """How often the mix takes a row that carries its size, ticket and source's plan."""
-    return F.col("passes") + F.when(_chosen(ROUNDS) & (F.col("size") > 0), 1).otherwise(0)
+    return F.col("passes") + F.when(_drawn(), 1).otherwise(0)
 
 
 def mix_sizes(docs: DataFrame) -> DataFrame:
@@ -133,5 +143,5 @@ def mix(docs: DataFrame) -> DataFrame:
     passes = plan.withColumnRenamed("source", "_source").select("*", F.explode(F.sequence(F.lit(0), "passes")).alias("pass"))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
     rows = docs.select(row, "doc_id", "source", document_size().alias("size")).select("_row", "source", "size", _ticket().alias("ticket"))
-    taken = (F.col("pass") > 0) | (_chosen(ROUNDS) & (F.col("size") > 0))
+    taken = (F.col("pass") > 0) | _drawn()
     return rows.join(passes, F.col("source").eqNullSafe(F.col("_source")) & taken).select("_row.*")

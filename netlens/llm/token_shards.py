@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netlens.llm.storage import scratch_dir
-from netlens.llm.words import Memo
+from netlens.llm.words import PLAIN, Memo, byte_characters
 
 END = 2
 #: A shard is closed after so many tokens; its last document may reach beyond.
@@ -134,7 +134,18 @@ def _memo(path: str) -> Memo:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = lambda words: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    tokenize = tokenizer.model.tokenize
+    characters = {b: c for c, b in byte_characters().items()}
+    written = {c: "".join(characters[b] for b in chr(c).encode()) for c in (32, *range(128, 0x250))}
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        """Plain words need no splitting, so they go to the library's model as its vocabulary writes them."""
+        plain = [p for p in pieces if PLAIN.fullmatch(p)]
+        ids = {p: array("I", [t.id for t in tokenize(w)]).tobytes() for p, w in zip(plain, "\n".join(plain).translate(written).split("\n"))}
+        others = [p for p in pieces if p not in ids]
+        ids |= {p: array("I", e.ids).tobytes() for p, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False))}
+        return [ids[p] for p in pieces]
+
     return Memo(encode, limit=KNOWN_WORDS)
 
 
