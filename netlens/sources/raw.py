@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from netlens.sources import deliveries
 from netlens.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -17,29 +19,19 @@ def source_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema (no inference).
 
-    ``fmt`` is ``parquet`` or ``csv`` (header row, ISO timestamps, quoted
-    fields may span lines, outer spaces kept). Parquet
+    ``fmt`` is ``parquet`` or ``csv`` (see :mod:`netlens.sources.deliveries`; a
+    record that doesn't fit the schema ends the query with an error). Parquet
     scans keep column pruning and filter pushdown because the schema is
     declared up front and matches the files.
     """
     schema = SOURCE_SCHEMAS[name]
     path = source_path(base_dir, name, fmt)
-    reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # Outer spaces in keys are data (they are what staging cleans), and
-        # pasted logs carry line breaks inside quoted fields.
-        return (
-            reader.option("header", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
-            .option("escape", '"')  # a quote inside a quoted field is doubled
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-        )
+        records = deliveries.typed_records(deliveries.read_fields(spark, path, schema), schema)
+        wrong = F.concat(F.lit(f"{path}: a record doesn't fit: "), F.to_json("raw_fields"))
+        return records.where(F.when(F.col("bad_columns").isNull(), F.lit(True)).otherwise(F.raise_error(wrong).cast("boolean"))).select(*schema.names)
     raise ValueError(f"unsupported source format: {fmt}")
 
 

@@ -69,12 +69,13 @@ def test_incremental_correlation_equals_full_rebuild(spark, small_dir):
     s = Staged(spark, small_dir)
     run = _scratch()
     target = os.path.join(run, "mart")
+    matched = correlation.in_scope_incidents(s.incident, s.device)
     newest = s.incident.agg(F.max("opened_ts")).first()[0]
     cut = F.lit((newest - dt.timedelta(days=1)).isoformat(sep=" ")).cast("timestamp_ntz")
     args = (s.device, s.interface, s.polls, s.syslog, s.change)
-    incremental.refresh_incident_correlation(spark, s.incident.where(F.col("opened_ts") < cut), *args, target,
+    incremental.refresh_incident_correlation(spark, matched.where(F.col("opened_ts") < cut), *args, target,
                                              os.path.join(run, "w1"))
-    incremental.refresh_incident_correlation(spark, s.incident, *args, target, os.path.join(run, "w2"))
+    incremental.refresh_incident_correlation(spark, matched, *args, target, os.path.join(run, "w2"))
     cols = correlation.CORRELATION_COLUMNS
     stored = incremental.read_stored(spark, target, cols)
     full = correlation.incident_correlation(s.incident, *args)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from frames import rows_of
+from pyspark.errors import PySparkException
 
 from netlens.sources.raw import read_source
 from netlens.sources.schemas import SOURCE_SCHEMAS
@@ -31,10 +33,13 @@ def test_csv_round_trip_keeps_every_row(spark, table_dir):
         )
         csv = read_source(spark, folder, name, fmt="csv")
         assert csv.schema == parquet.schema
-        # CSV has no way to tell an empty string from NULL; compare with
-        # empty strings read as NULL on both sides.
-        cols = parquet.columns
-        assert rows_of(_blank_as_null(csv), cols) == rows_of(_blank_as_null(parquet), cols), name
+        assert rows_of(csv) == rows_of(parquet), name
+
+
+def test_csv_record_that_does_not_fit_is_an_error(spark, tmp_path):
+    (tmp_path / "site.csv").write_text("site_code,city,region,country,tier,timezone\nFRA01,Frankfurt,EMEA,DE,one,\n")
+    with pytest.raises(PySparkException, match="FRA01"):
+        read_source(spark, str(tmp_path), "site", fmt="csv").collect()
 
 
 def test_csv_quotes_doubled_inside_a_field(spark, tmp_path):
@@ -42,13 +47,3 @@ def test_csv_quotes_doubled_inside_a_field(spark, tmp_path):
     row = read_source(spark, str(tmp_path), "site", fmt="csv").first()
     assert (row["city"], row["region"], row["tier"]) == ('St. "X", North', "EMEA", 1)
 
-
-def _blank_as_null(df):
-    from pyspark.sql import functions as F
-
-    return df.select(
-        *[
-            F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string" else f.name
-            for f in df.schema.fields
-        ]
-    )
