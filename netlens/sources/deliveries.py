@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
@@ -34,8 +34,8 @@ _FORMS = {
 }
 
 
-class UnreadableDelivery(ValueError):
-    """A file's header isn't the declared columns in their order, or it isn't CSV at all."""
+class HeaderMismatch(ValueError):
+    """A file's header isn't the declared columns in their order."""
 
 
 def read_fields(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -75,10 +75,10 @@ def load_table(spark: SparkSession, source: str, schema: StructType, target: str
     records = typed_records(read_fields(spark, source, schema), schema).withColumn("loaded", F.col("bad_columns").isNull())
     try:
         records.write.partitionBy("loaded").parquet(target)
-    except PySparkException as error:
-        if not (error.getCondition() or "").startswith("FAILED_READ_FILE"):
+    except Py4JJavaError as error:  # Spark names the file and the header only in the cause
+        if "CSV header" not in str(error):
             raise
-        raise UnreadableDelivery(f"{error.getMessage()} Its header must be {','.join(schema.names)}") from error
+        raise HeaderMismatch(f"{source}: a file's header isn't {','.join(schema.names)}") from error
 
 
 def loaded_table(spark: SparkSession, target: str, schema: StructType) -> DataFrame:

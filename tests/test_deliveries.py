@@ -39,7 +39,7 @@ def test_all_types_and_their_limits(spark, tmp_path):
 
 @pytest.mark.parametrize("header", ["site_code,city,country,region,tier,timezone\n", "site_code,city,region,country,tier\n", HEADER.replace("tier", "level")])
 def test_a_wrong_header_stops_the_load(spark, tmp_path, header):
-    with pytest.raises(deliveries.UnreadableDelivery, match="site_code,city,region"):
+    with pytest.raises(deliveries.HeaderMismatch, match="site_code,city,region"):
         _load(spark, tmp_path, "site", header + "FRA01,Frankfurt,EMEA,DE,1,\n")
 
 
