@@ -13,16 +13,17 @@ import logging
 import os
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.config import DEFAULTS, Params
 from netlens.operators.quality import Check, run_checks
-from netlens.plans import capacity, checks, correlation, incremental, inventory, metrics, reports, resolver, reviews, rollup, staging
+from netlens.plans import capacity, checks, correlation, cube, incident_risk, incremental, inventory, landing, metrics, reports, resolver, reviews, rollup, staging
 from netlens.plans.context import Staged
 from netlens.plans.spine import time_spine
-from netlens.sources.lake import new_run_dir, store_temporary, write_table
-from netlens.sources.raw import read_source
+from netlens.sources.lake import files_state, new_run_dir, store_temporary, temporary_dir, write_table
+from netlens.sources.raw import read_source, source_path
 from netlens.sources.schemas import SOURCE_TABLES
 from netlens.streaming import hourly as streaming
 from netlens.streaming import incidents as incident_stream
@@ -220,10 +221,26 @@ def _scoped_once(s: Staged, params: Params = DEFAULTS) -> DataFrame:
     return store_temporary(correlation.in_scope_incidents(s.incident, s.device, params.severities), "scoped-incidents")
 
 
+#: Where this process has stored correlation marts, by the application and the state of the files they come from.
+_MARTS: dict[tuple, str] = {}
+_MART_SOURCES = ("incident", "device", "interface", "interface_metric_5m", "syslog_event", "change_request")
+
+
 def correlation_mart(spark: SparkSession, base_dir: str, params: Params = DEFAULTS) -> DataFrame:
-    """The correlation mart as a lazy DataFrame over incidents that are matched once (no gate)."""
-    s = Staged(spark, base_dir)
-    return correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change, params, _scoped_once(s, params))
+    """The correlation mart (no gate) for metrics and reports.
+
+    It is built once and stored until the application ends; further calls read
+    it, unless a source table has changed.
+    """
+    states = tuple(files_state(spark, source_path(base_dir, name)) for name in _MART_SOURCES)
+    key = (spark.sparkContext.applicationId, base_dir, params, states)
+    if key not in _MARTS:
+        s = Staged(spark, base_dir)
+        mart = correlation.incident_correlation(s.incident, s.device, s.interface, s.polls, s.syslog, s.change, params, _scoped_once(s, params))
+        path = os.path.join(temporary_dir(spark, "correlation-mart"), "mart")
+        mart.write.parquet(path)
+        _MARTS[key] = path
+    return incremental.read_stored(spark, _MARTS[key], correlation.CORRELATION_COLUMNS, correlation.CORRELATION_SCHEMA)
 
 
 def _tested(name: str, stored: DataFrame, **parents: DataFrame) -> DataFrame:
@@ -354,6 +371,13 @@ def _first_day_cut(spark: SparkSession, polls: DataFrame) -> dt.datetime:
     return first.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=24)
 
 
+def _polls_by_date(s: Staged, run: str) -> DataFrame:
+    """The staged polls from a landing table, which the refreshes read by date."""
+    path = os.path.join(run, "polls")
+    landing.land_polls(s.raw.interface_metric_5m, path, "all")
+    return landing.landed_polls(s.spark, path)
+
+
 def refresh_interface_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two runs against one stored rollup: the first day of polls, then an
     incremental refresh over all polls; returns the stored rollup."""
@@ -361,9 +385,10 @@ def refresh_interface_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     target = os.path.join(run, "rollup")
     s = Staged(spark, base_dir)
     t1 = _first_day_cut(spark, s.raw.interface_metric_5m)
-    early = s.polls.where(F.col("metric_ts") < F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz"))
+    polls = _polls_by_date(s, run)
+    early = polls.where((F.col("metric_date") <= F.lit(t1.date())) & (F.col("metric_ts") < F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz")))
     incremental.refresh_interface_hourly(spark, early, target, os.path.join(run, "work-1"))
-    incremental.refresh_interface_hourly(spark, s.polls, target, os.path.join(run, "work-2"))
+    incremental.refresh_interface_hourly(spark, polls, target, os.path.join(run, "work-2"))
     return incremental.read_stored(spark, target, rollup.HOURLY_COLUMNS)
 
 
@@ -374,9 +399,10 @@ def refresh_interface_performance(spark: SparkSession, base_dir: str) -> DataFra
     s = Staged(spark, base_dir)
     dim = rollup.device_dimension(s.device, s.site, s.interface)
     t1 = _first_day_cut(spark, s.raw.interface_metric_5m)
-    early = s.polls.where(F.col("metric_ts") < F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz"))
+    polls = _polls_by_date(s, run)
+    early = polls.where((F.col("metric_date") <= F.lit(t1.date())) & (F.col("metric_ts") < F.lit(t1.isoformat(sep=" ")).cast("timestamp_ntz")))
     incremental.refresh_interface_performance(spark, early, s.interface, dim, target, os.path.join(run, "work-1"))
-    incremental.refresh_interface_performance(spark, s.polls, s.interface, dim, target, os.path.join(run, "work-2"))
+    incremental.refresh_interface_performance(spark, polls, s.interface, dim, target, os.path.join(run, "work-2"))
     return incremental.read_stored(spark, target, rollup.PERFORMANCE_COLUMNS)
 
 
@@ -589,6 +615,18 @@ def mean_time_to_resolve_prod_by_team(spark: SparkSession, base_dir: str) -> Dat
     )
 
 
+def build_metric_cube(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """All incident metrics for every combination of their usual slices, stored for later requests.
+
+    The table is ``metric_cube`` in ``store``, or in a new folder;
+    :func:`netlens.plans.cube.query_cube` answers requests from it.
+    """
+    mart, dim = _corr_and_dim(spark, base_dir)
+    path = os.path.join(store or new_run_dir(spark, "build_metric_cube"), "metric_cube")
+    cube.write_cube(cube.build_cube(mart, dim), path)
+    return cube.read_cube(spark, path)
+
+
 # ---------------------------------------------------------------- reviews ---
 
 
@@ -646,6 +684,25 @@ def forecast_interface_capacity(spark: SparkSession, base_dir: str) -> DataFrame
     return capacity.forecast(s.polls, s.interface)
 
 
+def predict_device_incidents(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Learn which devices will have a severe incident in the next hour, and score later hours.
+
+    The model is saved as ``model`` in ``store``, or in a new folder, and read
+    back for scoring, as a job for new hours would.
+    """
+    s = Staged(spark, base_dir)
+    incidents = _scoped_once(s)
+    examples = store_temporary(incident_risk.device_hours(incidents, s.interface, s.polls, s.syslog, s.health), "device-hours")
+    span = incident_risk.trained_until(examples, incidents)
+    if span is None:
+        return examples.select("device_id", "metric_hour", "had_incident", F.lit(0.0).alias("incident_score")).where(F.lit(False))
+    path = os.path.join(store or new_run_dir(spark, "predict_device_incidents"), "model")
+    incident_risk.train(examples, span[0]).write().overwrite().save(path)
+    since, until = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in span)
+    later = examples.where((F.col("metric_hour") >= since) & (F.col("metric_hour") < until))
+    return incident_risk.score(PipelineModel.load(path), later)
+
+
 # ----------------------------------------------------------------- checks ---
 
 SOURCE_TABLE_OF = {

@@ -44,6 +44,11 @@ def stored_max(spark: SparkSession, path: str, column: str, partition_by: str):
     return table.where(F.col(partition_by) == F.lit(newest)).agg(F.max(column)).first()[0]
 
 
+def polls_since(staged_polls: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Polls at or after ``cutoff``. If they are stored by date, older dates aren't read."""
+    return staged_polls.where((F.col("metric_date") >= F.lit(cutoff.date())) & (F.col("metric_ts") >= _ntz(cutoff)))
+
+
 def refresh_interface_hourly(
     spark: SparkSession,
     staged_polls: DataFrame,
@@ -58,7 +63,7 @@ def refresh_interface_hourly(
         write_table(rollup.interface_hourly(staged_polls), target, "metric_date", ["metric_hour", "interface_id"])
         return {"mode": "full", "cutoff": None}
     cutoff = high - dt.timedelta(hours=reprocess_hours)
-    recent = rollup.interface_hourly(staged_polls.where(F.col("metric_ts") >= _ntz(cutoff)))
+    recent = rollup.interface_hourly(polls_since(staged_polls, cutoff))
     touched = upsert_table(
         spark, target, recent, ["interface_id", "metric_hour"], "metric_date", work_dir, ["metric_hour", "interface_id"],
         key_determines_partition=True,
@@ -89,7 +94,7 @@ def refresh_interface_performance(
     cutoff = high - dt.timedelta(hours=reprocess_hours)
     # metric_hour >= cutoff is the same as metric_ts >= cutoff (hour aligned),
     # which prunes the poll scan instead of the rolled-up rows.
-    hourly = rollup.interface_hourly(staged_polls.where(F.col("metric_ts") >= _ntz(cutoff)))
+    hourly = rollup.interface_hourly(polls_since(staged_polls, cutoff))
     recent = rollup.interface_performance(hourly, staged_interfaces, dimension)
     touched = upsert_table(
         spark, target, recent, ["interface_id", "metric_hour"], "metric_date", work_dir, ["metric_hour", "interface_id"],
@@ -119,6 +124,7 @@ def refresh_incident_correlation(
     high = None if full_refresh else stored_max(spark, target, "opened_ts", "opened_date")
     if high is not None:
         incidents = incidents.where(F.col("opened_ts") > _ntz(high))
+        staged_polls = polls_since(staged_polls, high - dt.timedelta(hours=params.lookback_hours))
     mart = correlation.incident_correlation(
         incidents, staged_devices, staged_interfaces, staged_polls, staged_syslog, staged_changes, params, incidents
     )

@@ -46,7 +46,7 @@ RATIOS: dict[str, tuple[str, str]] = {
 DEVICE_ATTRIBUTES = ("site_region", "device_class", "vendor", "owning_team", "environment", "site_code")
 
 
-def _needed_simple(metrics: list[str]) -> list[str]:
+def needed_simple(metrics: list[str]) -> list[str]:
     need: list[str] = []
     for m in metrics:
         parts = RATIOS.get(m, (m,))
@@ -101,8 +101,12 @@ def query_metrics(
         df = with_device_attributes(df, dimension, missing)
     if where is not None:
         df = df.where(where)
-    simple = _needed_simple(metrics)
-    agg = df.groupBy(*by).agg(*[SIMPLE[m]().alias(m) for m in simple])
+    agg = df.groupBy(*by).agg(*[SIMPLE[m]().alias(m) for m in needed_simple(metrics)])
+    return with_ratios(agg, metrics, by)
+
+
+def with_ratios(totals: DataFrame, metrics: list[str], by: list[str]) -> DataFrame:
+    """``by`` and the named metrics, from rows that hold the simple ones."""
     out = []
     for m in metrics:
         if m in RATIOS:
@@ -110,7 +114,7 @@ def query_metrics(
             out.append(F.try_divide(F.col(num).cast("double"), F.col(den).cast("double")).alias(m))
         else:
             out.append(F.col(m))
-    return agg.select(*by, *out)
+    return totals.select(*by, *out)
 
 
 def gap_filled_hourly(mart: DataFrame, spine: DataFrame, metric: str = "peak_utilization") -> DataFrame:
@@ -121,7 +125,7 @@ def gap_filled_hourly(mart: DataFrame, spine: DataFrame, metric: str = "peak_uti
     hourly = mart.groupBy(F.col("metric_hour").alias("date_hour")).agg(
         SIMPLE[metric]().alias(metric), F.lit(True).alias("hour_has_data")
     )
-    bounds = mart.agg(F.min("metric_hour").alias("_lo"), F.max("metric_hour").alias("_hi"))
+    bounds = hourly.agg(F.min("date_hour").alias("_lo"), F.max("date_hour").alias("_hi"))
     hours = spine.join(bounds, (F.col("date_hour") >= F.col("_lo")) & (F.col("date_hour") <= F.col("_hi"))).select(
         "date_hour"
     )

@@ -55,10 +55,11 @@ def stage_interface(interface: DataFrame) -> DataFrame:
 
 
 def stage_interface_metric(polls: DataFrame) -> DataFrame:
+    """Polls that are stored by date keep that column, so filters on it choose what is read."""
     return polls.select(
         "interface_id",
         "metric_ts",
-        F.col("metric_ts").cast("date").alias("metric_date"),
+        F.col("metric_date") if "metric_date" in polls.columns else F.col("metric_ts").cast("date").alias("metric_date"),
         "in_octets",
         "out_octets",
         "in_errors",

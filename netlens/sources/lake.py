@@ -64,6 +64,14 @@ def store_temporary(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """Size, number and last change of the files at ``path``; it differs once they have changed."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = files.getContentSummary(where)
+    return content.getLength(), content.getFileCount(), files.getFileStatus(where).getModificationTime()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a parquet table with files has been written at ``path``.
 
