@@ -22,7 +22,7 @@ from netlens.operators.quality import Check, run_checks
 from netlens.plans import capacity, checks, correlation, cube, incident_risk, incremental, inventory, landing, metrics, reports, resolver, reviews, rollup, staging
 from netlens.plans.context import Staged
 from netlens.plans.spine import time_spine
-from netlens.sources.lake import files_state, new_run_dir, store_temporary, temporary_dir, write_table
+from netlens.sources.lake import files_state, new_run_dir, store_temporary, temporary_dir, upsert_changes, write_table
 from netlens.sources.raw import read_source, source_path
 from netlens.sources.schemas import SOURCE_TABLES
 from netlens.streaming import hourly as streaming
@@ -521,11 +521,9 @@ def upsert_device_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keyed upsert of the latest inventory export onto the earliest one.
 
     The stored table is bucketed by a hash of device_id so the merge rewrites
-    only buckets holding an updated device; applying the same updates again
-    gives the same rows.
+    only buckets holding a device that is new or differs; applying the same
+    updates again writes nothing.
     """
-    from netlens.sources.lake import upsert_table
-
     run = new_run_dir(spark, "upsert_device_inventory")
     target = os.path.join(run, "inventory")
     exports = _exports(spark, base_dir).select(*INVENTORY_COLUMNS)
@@ -538,10 +536,7 @@ def upsert_device_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
         return rows.withColumn("_bucket", F.pmod(F.xxhash64("device_id"), F.lit(INVENTORY_BUCKETS)))
 
     write_table(export_at(bounds["lo"]), target, "_bucket")
-    upsert_table(
-        spark, target, export_at(bounds["hi"]), ["device_id"], "_bucket", os.path.join(run, "work"),
-        key_determines_partition=True,
-    )
+    upsert_changes(spark, target, export_at(bounds["hi"]), ["device_id"], "_bucket", key_determines_partition=True)
     return spark.read.parquet(target).select(*INVENTORY_COLUMNS)
 
 

@@ -10,7 +10,7 @@ rebuilds from scratch.
   aligned and inclusive, global across interfaces;
 * performance mart: the same rule against its own max(metric_hour);
 * incident correlation: only incidents opened strictly after the stored
-  max(opened_ts); stored incidents are never revisited;
+  max(opened_ts); only a revision looks at stored incidents again;
 * device history: only versions that an inventory export opens or closes.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from netlens.config import DEFAULTS, Params
 from netlens.plans import correlation, inventory, rollup
-from netlens.sources.lake import table_exists, upsert_table, write_table
+from netlens.sources.lake import table_exists, upsert_changes, upsert_table, write_table
 
 
 def _ntz(value: dt.datetime):
@@ -135,6 +135,20 @@ def refresh_incident_correlation(
     return {"mode": "incremental", "cutoff": high, "partitions": touched}
 
 
+def revise_incident_correlation(spark: SparkSession, mart: DataFrame, target: str) -> DataFrame:
+    """Bring the stored correlation mart to ``mart``, writing only new and different rows.
+
+    A refresh never looks at stored incidents again; this does, so they follow
+    later resolutions and late telemetry. ``mart`` may hold just the incidents
+    in question. Returns a row for each of them: incident_number, ``revision``
+    (inserted, updated or unchanged) and ``changed_columns``.
+    """
+    compared, _ = upsert_changes(spark, target, mart, ["incident_number"], "opened_date", ["opened_ts"])
+    changed = F.col("changed_columns")
+    revision = F.when(changed.isNull(), "inserted").when(F.size(changed) > 0, "updated").otherwise("unchanged")
+    return compared.select("incident_number", revision.alias("revision"), F.coalesce(changed, F.array().cast("array<string>")).alias("changed_columns"))
+
+
 def refresh_device_history(
     spark: SparkSession, current: DataFrame, run_ts: dt.datetime, target: str, work_dir: str, full_refresh: bool = False
 ) -> dict:

@@ -12,11 +12,13 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 LAKE_FOLDER = "netlens-lake"
+#: Doubles that differ by less of their value are the same measurement.
+RELATIVE_ERROR = 1e-9
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -132,6 +134,39 @@ def merge_rows(existing: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(updates.select(*existing.columns))
 
 
+def _same(kind: str, left: Column, right: Column) -> Column:
+    """Equal, NULL to NULL, and sums of doubles also if they were added up in another order."""
+    if kind != "double":
+        return left.eqNullSafe(right)
+    return left.eqNullSafe(right) | F.coalesce(F.abs(left - right) <= RELATIVE_ERROR * F.greatest(F.abs(left), F.abs(right)), F.lit(False))
+
+
+def compare_rows(existing: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``updates`` with ``changed_columns``: those that differ from the existing row of the key, NULL if there is none."""
+    others = [f for f in updates.schema.fields if f.name not in keys]
+    old = existing.select(*keys, F.struct(*[f.name for f in others]).alias("_old"))
+    differ = [F.when(~_same(f.dataType.simpleString(), F.col(f.name), F.col(f"_old.`{f.name}`")), F.lit(f.name)) for f in others]
+    changed = F.when(F.col("_old").isNotNull(), F.array_compact(F.array(*differ)))
+    return updates.join(old, keys, "left").select(*updates.columns, changed.alias("changed_columns"))
+
+
+def upsert_changes(
+    spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_by: str, sort_within: list[str] | None = None, key_determines_partition: bool = False
+) -> tuple[DataFrame, list]:
+    """Keyed upsert that leaves rows alone which are stored already.
+
+    Returns the comparison of all updates with the table as it was (see
+    :func:`compare_rows`), and the partitions that were rewritten: those with a
+    new or different row. Equal updates write nothing.
+    """
+    existing = spark.read.parquet(path) if table_exists(spark, path) else updates.limit(0)
+    compared = store_temporary(compare_rows(existing, updates, keys), "compared-rows")
+    changes = compared.where("changed_columns is null or size(changed_columns) > 0").drop("changed_columns")
+    if changes.isEmpty():
+        return compared, []
+    return compared, upsert_table(spark, path, changes, keys, partition_by, temporary_dir(spark, "upsert-work"), sort_within, key_determines_partition)
+
+
 def upsert_table(
     spark: SparkSession,
     path: str,
@@ -183,6 +218,8 @@ def upsert_table(
         for value in set(touched) - filled:
             folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
             nothing.write.mode("overwrite").parquet(os.path.join(path, f"{partition_by}={folder}"))
+    where = spark._jvm.org.apache.hadoop.fs.Path(staged_merge)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
     return touched
 
 
