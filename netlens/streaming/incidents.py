@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netlens.config import DEFAULTS, Params
 from netlens.plans import correlation, staging
@@ -19,6 +20,13 @@ from netlens.sources.schemas import SOURCE_SCHEMAS
 from netlens.streaming.hourly import run_available
 
 
+def newest_versions(incidents: DataFrame) -> DataFrame:
+    """One row per incident number: of several the one that was closed, resolved or opened last."""
+    row = F.struct(*incidents.columns)
+    newest = incidents.groupBy("incident_number").agg(F.max_by(row, F.struct("closed_ts", "resolved_ts", "opened_ts")).alias("_newest"))
+    return newest.select("_newest.*")
+
+
 def stream_incident_correlation(
     spark: SparkSession,
     source: str,
@@ -36,7 +44,7 @@ def stream_incident_correlation(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         s = Staged(spark, base_dir)
-        arrived = store_temporary(batch, "arrived-incidents")
+        arrived = store_temporary(newest_versions(batch), "arrived-incidents")
         scoped = store_temporary(correlation.in_scope_incidents(staging.stage_incident(arrived), s.device, params.severities), "scoped-incidents")
         mart = correlation.incident_correlation(scoped, s.device, s.interface, s.polls, s.syslog, s.change, params, scoped)
         upsert_table(spark, target, mart, ["incident_number"], "opened_date", os.path.join(work_dir, f"batch-{batch_id}"), ["opened_ts"])

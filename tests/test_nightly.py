@@ -13,6 +13,7 @@ from test_jobs import EXPECTED, HOURLY, HOURS, MART, OPENED, TABLES, _ago, _devi
 from netlens import jobs, nightly
 from netlens.plans import capacity, reviews
 from netlens.sources.schemas import SOURCE_SCHEMAS
+from netlens.streaming.incidents import newest_versions
 
 FIRST, SECOND, THIRD = _ago(-60), _ago(-120), _ago(-180)
 
@@ -58,6 +59,14 @@ def test_streams_and_snapshots_go_on_from_a_store(spark, tmp_path):
     assert len(once) == 3 and rows_of(jobs.snapshot_device_history(spark, folder, store)) == once
 
 
+def test_an_incident_that_arrives_twice_is_kept_once(spark):
+    schema = SOURCE_SCHEMAS["incident"]
+    versions = [{"resolved_ts": None}, {"resolved_ts": _ago(-90), "severity": "S2"}, {"resolved_ts": None, "severity": "S3"}]
+    rows = [TABLES["incident"][0] | v for v in versions] + [TABLES["incident"][1]]
+    got = newest_versions(spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema))
+    assert got.schema.names == schema.names and rows_of(got, ["incident_number", "severity"]) == [("INC1", "S2"), ("INC2", "S4")]
+
+
 def test_alarm_storms(spark):
     at = lambda seconds: OPENED + dt.timedelta(seconds=seconds)
     # Gaps of exactly 300 s hold a storm together; 301 s part it. A site with one device has no storm.
