@@ -32,6 +32,8 @@ from netlens.llm.storage import scratch_dir, stored
 
 #: Compressed bytes after which a file is closed; its last record may reach beyond.
 FILE_BYTES = 1 << 28
+#: Bytes of payloads in a range, about, if the session's number of partitions asks for longer ones.
+RANGE_BYTES = 1 << 32
 #: Pages drawn for each range to find where ranges begin.
 DRAWN = 32
 #: When the pages were fetched, if nobody knows.
@@ -118,8 +120,9 @@ def write_archive(pages: DataFrame, path: str, ranges: int | None = None, file_b
     """Write ``pages`` (page_id, url, html) as compressed WARC files and a manifest below ``path``.
 
     The folder must be one that all executors reach. ``ranges`` defaults to the
-    session's number of shuffle partitions; files differ only if it, the pages or
-    the other arguments do. Payloads of fewer than ``least_revisit`` bytes are
+    session's number of shuffle partitions, or more if ranges would be longer
+    than RANGE_BYTES; files differ only if it, the pages or the other arguments
+    do. Payloads of fewer than ``least_revisit`` bytes are
     always stored whole.
 
     A null html is an empty payload. Pages without an id come first and are
@@ -128,10 +131,10 @@ def write_archive(pages: DataFrame, path: str, ranges: int | None = None, file_b
     percent-encoded. Without pages there are no files.
     """
     spark = pages.sparkSession
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
     whole = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("digest"))
     known = stored(whole.select("page_id", "digest", F.length("payload").alias("size")), "payloads")
+    ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), (known.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES)
     last = known.where(F.col("size") >= least_revisit).groupBy("digest").agg(F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = known.join(last, "digest").where("page_id < last").select("page_id", "digest", "last")
     starts = _range_starts(known.select(F.coalesce("page_id", F.lit(_FIRST)).alias("page_id"), "size"), ranges)
