@@ -3,7 +3,8 @@
 Exact rules find e-mail and IP addresses, card and phone numbers; those spans
 always stand. Other suspicious spans (secrets, account numbers, numbers that
 are almost a card or phone number) get votes from labelers that look at the
-format, at cue words nearby and at the surroundings. Expectation-maximisation
+format, look them up among known issuers, countries and dummy values, and look at
+cue words nearby and at the surroundings. Expectation-maximisation
 over all votes of the corpus estimates how far each labeler can be trusted, and
 a logistic classifier over the spans' own shape is trained on the outcome. It
 decides on every span, also where the labelers are silent.
@@ -95,6 +96,40 @@ CUES = {
 OTHERS = ("version", "license", "isbn", "doi", "commit", "sha", "order", "page", "chapter", "figure", "http", "www")
 CONTEXT = 32
 
+#: Beginnings of keys and tokens that well-known services issue.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat-", "hf_", "npm_", "pk_live_", "rk_live_", "sk-", "sk_live_", "xoxb-", "xoxp-")
+#: Parts of values that stand for a secret in manuals and templates.
+DUMMY_PARTS = ("0123456789", "1234567890", "abcdefgh", "changeme", "deadbeef", "dummy", "example", "placeholder", "xxxxxxxx", "your_", "your-")
+#: Lengths of international bank account numbers by country.
+IBAN_LENGTHS = {
+    "AE": 23, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18, "FR": 27,
+    "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27,
+    "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SA": 24, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TR": 26,
+}
+#: First digits of cards by issuer: Visa, Mastercard, American Express, Discover, JCB, Maestro.
+CARD_PREFIXES = ("4", "51", "52", "53", "54", "55", "22", "23", "24", "25", "26", "27", "34", "37", "6011", "65", "35", "50", "67")
+#: Social security numbers that were printed in adverts and so belong to nobody.
+PRINTED_IDS = ("078-05-1120", "219-09-9999", "123-45-6789")
+#: Top-level domains that most addresses end in, and names that are reserved for examples.
+TOP_DOMAINS = ("at", "ch", "com", "de", "edu", "es", "eu", "fr", "gov", "info", "io", "it", "mx", "net", "org", "uk")
+EXAMPLE_DOMAINS = ("example", "invalid", "test", "localhost")
+
+
+def _known(kind: str, found: str) -> int:
+    """What the lists of issuers, countries and dummy values say of a suspect: 1 personal, -1 not, 0 nothing."""
+    if kind == "secret":
+        return -1 if any(part in found.lower() for part in DUMMY_PARTS) else int(found.startswith(KEY_PREFIXES))
+    if kind == "account":
+        return 1 if IBAN_LENGTHS.get(found[:2]) == len(found.replace(" ", "")) else -1
+    if kind == "card":
+        return 0 if found.startswith(CARD_PREFIXES) else -1
+    if kind == "id":
+        return -1 if found in PRINTED_IDS else 0
+    if kind == "phone":
+        return -1 if re.fullmatch("55501[0-9]{2}", _digits(found)[3:]) else 0  # kept free for films and manuals
+    names = re.findall(r"[\w-]+", found.lower())
+    return -1 if set(names[-2:]) & set(EXAMPLE_DOMAINS) else int(names[-1] in TOP_DOMAINS)
+
 
 def _iban(text: str) -> bool:
     text = text.replace(" ", "")
@@ -119,10 +154,7 @@ def _votes(kind: str, found: str, before: str, after: str) -> list[int]:
     assigned = 1 if re.search(r"[=:]\s*[\"']?\Z", before) else 0
     dull = -1 if kind != "email" and (not digits or len(set(digits)) <= 2) else 0
     quoted = 1 if before[-1:] in ("'", '"') and after[:1] == before[-1:] else 0
-    return [form, cue, other, assigned, dull, quoted]
-
-
-LABELERS = 6
+    return [form, _known(kind, found), cue, other, assigned, dull, quoted]
 
 
 def _shape(kind: str, found: str, before: str, after: str) -> list[int]:
@@ -243,7 +275,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Counts and hash are those of the exact rules; ``spans`` has all spans as
     ``kind:start:end``, counted in characters, the end exclusive. A null text
-    is empty and has none.
+    is empty and has none. Repeated rows each get a row, and texts of any
+    length are read whole; only spelled-out e-mail addresses need parts of at
+    most 64 characters.
     """
     find = F.pandas_udf(_find, FOUND)
     found = stored(docs.select("doc_id", find("text").alias("f")).select("doc_id", "f.*"), "pii-spans")
@@ -264,7 +298,8 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets, such as ``[EMAIL]``.
 
     Of overlapping spans the outermost text is replaced once. ``n_chars``, if
-    there is such a column, follows the new text. Null texts stay null.
+    there is such a column, follows the new text. Null texts stay null, repeated
+    rows stay repeated, and texts of any length are read whole.
     """
     weights = train(docs.select(F.pandas_udf(_find, FOUND)("text").alias("f")).select("f.suspects"))
 
