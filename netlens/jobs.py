@@ -22,7 +22,7 @@ from netlens.operators.quality import Check, run_checks
 from netlens.plans import capacity, checks, correlation, cube, incident_risk, incremental, inventory, landing, metrics, reports, resolver, reviews, rollup, staging
 from netlens.plans.context import Staged
 from netlens.plans.spine import time_spine
-from netlens.sources.lake import files_state, new_run_dir, store_temporary, temporary_dir, upsert_changes, write_table
+from netlens.sources.lake import files_state, new_run_dir, store_temporary, table_exists, temporary_dir, upsert_changes, write_table
 from netlens.sources.raw import read_source, source_path
 from netlens.sources.schemas import SOURCE_TABLES
 from netlens.streaming import hourly as streaming
@@ -478,17 +478,21 @@ def _exports(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_device_history(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Apply each inventory export in time order to a stored type-2 history.
 
-    With ``store``, the history in that folder goes on from its last export.
-    Each export rewrites only the days whose versions it opens or closes.
+    With ``store``, the history in that folder goes on from its last export. A
+    history that is absent is loaded from all exports at once.
     """
     run = new_run_dir(spark, "snapshot_device_history")
     target = os.path.join(store or run, "history")
     exports = _exports(spark, base_dir)
-    times = [r[0] for r in exports.select("export_ts").distinct().orderBy("export_ts").collect()]
-    for i, ts in enumerate(times):
+    if not table_exists(spark, target):
+        incremental.load_device_history(exports, target)
+        return incremental.device_history(spark, target)
+    times = [r[0] for r in exports.select("export_ts").where("export_ts is not null").distinct().orderBy("export_ts").collect()]
+    newest = _latest(spark, incremental.device_history(spark, target), "valid_from")
+    for i, ts in enumerate(t for t in times if newest is None or t >= newest):
         current = exports.where(F.col("export_ts") == F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
         incremental.refresh_device_history(spark, current, ts, target, os.path.join(run, f"work-{i}"))
-    return incremental.read_stored(spark, target, inventory.HISTORY_COLUMNS) if times else inventory.snapshot_history(exports)
+    return incremental.device_history(spark, target)
 
 
 def device_as_of_incident(spark: SparkSession, base_dir: str) -> DataFrame:

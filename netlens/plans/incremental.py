@@ -11,12 +11,13 @@ rebuilds from scratch.
 * performance mart: the same rule against its own max(metric_hour);
 * incident correlation: only incidents opened strictly after the stored
   max(opened_ts); only a revision looks at stored incidents again;
-* device history: only versions that an inventory export opens or closes.
+* device history: an inventory export adds the versions that it opens.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ from netlens.config import DEFAULTS, Params
 from netlens.plans import correlation, inventory, rollup
 from netlens.sources.lake import table_exists, upsert_changes, upsert_table, write_table
 
+#: Stored versions of devices. ``opened_by`` is the export's time as text, which sorts like the time.
+OPENED_SCHEMA = """
+    device_id string, hostname string, device_class string, vendor string, site_code string, environment string, owning_team string,
+    lifecycle_state string, last_modified_ts timestamp_ntz, valid_from timestamp_ntz, opened_by string
+"""
+
 
 def _ntz(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -149,24 +156,44 @@ def revise_incident_correlation(spark: SparkSession, mart: DataFrame, target: st
     return compared.select("incident_number", revision.alias("revision"), F.coalesce(changed, F.array().cast("array<string>")).alias("changed_columns"))
 
 
+def _store_opened(versions: DataFrame, target: str, mode: str = "dynamic") -> None:
+    """Store opened versions in a folder for each export; one that is there already is replaced."""
+    rows = versions.drop("valid_to").withColumn("opened_by", F.col("valid_from").cast("string"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("opened_by").parquet(target)
+
+
+def device_history(spark: SparkSession, target: str) -> DataFrame:
+    """The stored version history."""
+    return inventory.stored_versions(spark.read.schema(OPENED_SCHEMA).parquet(target))
+
+
+def load_device_history(exports: DataFrame, target: str) -> None:
+    """Store the history of many exports at once, in place of any other; equal to applying them one by one."""
+    _store_opened(inventory.snapshot_history(exports.where("export_ts is not null")), target, "static")
+
+
 def refresh_device_history(
     spark: SparkSession, current: DataFrame, run_ts: dt.datetime, target: str, work_dir: str, full_refresh: bool = False
 ) -> dict:
     """Apply one inventory export to the stored version history.
 
-    Only versions that the export opens or closes are merged in, by the date
-    they opened on; all others stay as they are stored.
+    A version ends where the next one of its device begins, so only versions
+    that the export opens are written, in a folder of their own. Nothing that
+    is stored is written again. An export older than the newest version has
+    been applied already. ``work_dir`` keeps the versions opened and closed.
     """
     known = not full_refresh and table_exists(spark, target)
-    history = spark.read.parquet(target).select(*inventory.HISTORY_COLUMNS) if known else None
-    changes = inventory.snapshot_changes(history, current, run_ts).withColumn("valid_from_date", F.col("valid_from").cast("date"))
-    if not known:
-        write_table(changes, target, "valid_from_date", ["device_id"])
-        return {"mode": "full", "cutoff": None}
-    touched = upsert_table(
-        spark, target, changes, ["device_id", "valid_from"], "valid_from_date", work_dir, ["device_id"], key_determines_partition=True
-    )
-    return {"mode": "incremental", "cutoff": run_ts, "partitions": touched}
+    history = None
+    if known:
+        stored = spark.read.schema(OPENED_SCHEMA).parquet(target)
+        # An export that was cut off may have left versions, so its own folder doesn't count.
+        history = inventory.stored_versions(stored.where(F.col("opened_by") < _ntz(run_ts).cast("string")))
+        if not stored.where(F.col("opened_by") > _ntz(run_ts).cast("string")).isEmpty():
+            history, current = history.limit(0), current.limit(0)
+    updates = os.path.join(work_dir, "updates")
+    inventory.snapshot_changes(history, current, run_ts).write.mode("overwrite").parquet(updates)
+    _store_opened(spark.read.parquet(updates).where("valid_to is null"), target, "dynamic" if known else "static")
+    return {"mode": "incremental", "cutoff": run_ts} if known else {"mode": "full", "cutoff": None}
 
 
 def read_stored(spark: SparkSession, target: str, columns: list[str], schema: StructType | str | None = None) -> DataFrame:

@@ -96,6 +96,12 @@ def snapshot_history(exports: DataFrame, ts_col: str = "export_ts") -> DataFrame
     )
 
 
+def stored_versions(opened: DataFrame) -> DataFrame:
+    """The history from the versions that were opened: each is valid until the next one of its device."""
+    until = F.lead("valid_from").over(Window.partitionBy("device_id").orderBy("valid_from"))
+    return opened.select(*SNAPSHOT_COLUMNS, "valid_from", until.alias("valid_to"))
+
+
 def as_of(incidents: DataFrame, history: DataFrame, ts_col: str = "opened_ts") -> DataFrame:
     """Each incident with the version of its device valid at ``ts_col`` (NULLs when none).
 

@@ -9,7 +9,7 @@ import tempfile
 from frames import rows_of
 from pyspark.sql import functions as F
 
-from netlens.plans import inventory
+from netlens.plans import incremental, inventory
 from netlens.plans.context import Staged
 from netlens.sources.lake import merge_rows, upsert_table, write_table
 
@@ -57,6 +57,30 @@ def test_run_by_run_snapshots_equal_all_at_once(spark, small_dir):
         assert rows_of(inventory.apply_snapshot(history, current, ts), cols) == rows_of(history, cols)
 
 
+def test_stored_history_only_grows(spark, small_dir, tmp_path):
+    exports, target = Staged(spark, small_dir).raw.device_export, str(tmp_path / "history")
+    times = [r[0] for r in exports.select("export_ts").distinct().orderBy("export_ts").collect()]
+
+    def apply(ts):
+        current = exports.where(F.col("export_ts") == F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
+        incremental.refresh_device_history(spark, current, ts, target, str(tmp_path / "work"))
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in (tmp_path / "history").rglob("*.parquet")}
+
+    for ts in times:
+        before = files()
+        apply(ts)
+        assert before.items() <= files().items()
+    want = rows_of(inventory.snapshot_history(exports))
+    assert rows_of(incremental.device_history(spark, target)) == want
+    for ts in (times[0], times[-1]):  # applied already
+        apply(ts)
+        assert rows_of(incremental.device_history(spark, target)) == want
+    incremental.load_device_history(exports, target)
+    assert rows_of(incremental.device_history(spark, target)) == want
+
+
 def test_as_of_picks_the_version_valid_at_opening(spark):
     t = dt.datetime(2026, 3, 1)
     history = spark.createDataFrame(
