@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from netlens.config import DEFAULTS, Params
 from netlens.operators.quality import Check, run_checks
-from netlens.plans import capacity, checks, correlation, cube, incident_risk, incremental, inventory, landing, metrics, reports, resolver, reviews, rollup, staging
+from netlens.plans import availability, capacity, checks, correlation, cube, incident_risk, incremental, inventory, landing, log_patterns, metrics, reports, resolver, reviews, rollup, staging, telemetry_gaps
 from netlens.plans.context import Staged
 from netlens.plans.spine import time_spine
 from netlens.sources.lake import files_state, new_run_dir, store_temporary, table_exists, temporary_dir, upsert_changes, write_table
@@ -278,13 +278,13 @@ def build_incident_correlation(spark: SparkSession, base_dir: str, params: Param
 def incident_device_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per in-scope incident, its device's health samples in the hour before it opened."""
     s = Staged(spark, base_dir)
-    return correlation.incident_device_health(s.incident, s.device, s.health)
+    return correlation.incident_device_health(_scoped_once(s), s.health)
 
 
 def correlation_lookback_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Precursor context for lookbacks of 1, 2 and 4 hours in one pass."""
     s = Staged(spark, base_dir)
-    return correlation.lookback_sweep(s.incident, s.device, s.interface, s.polls, s.syslog)
+    return correlation.lookback_sweep(_scoped_once(s), s.interface, s.polls, s.syslog)
 
 
 def _latest(spark: SparkSession, df: DataFrame, column: str):
@@ -702,6 +702,27 @@ def predict_device_incidents(spark: SparkSession, base_dir: str, store: str | No
     return incident_risk.score(PipelineModel.load(path), later)
 
 
+def explain_missing_telemetry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why in-scope incidents have no telemetry in the hour before they opened, with the polls around the gap."""
+    s = Staged(spark, base_dir)
+    incidents = _scoped_once(s)
+    return telemetry_gaps.explain_missing(incidents, correlation.precursor_telemetry(incidents, s.interface, s.polls), s.interface, s.polls)
+
+
+def measure_device_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per device and month, how long severe incidents impaired it, and how much of that lay in change windows."""
+    s = Staged(spark, base_dir)
+    changes = resolver.resolve_changes(s.change, s.device, reviews.CHANGE_ATTRIBUTES)
+    first, last = s.raw.incident.agg(F.min("opened_ts"), F.max("opened_ts")).first()
+    return availability.device_availability(s.device, correlation.in_scope_incidents(s.incident, s.device), changes, first, last)
+
+
+def mine_log_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patterns of log messages, and how much more often than usual they come before severe incidents."""
+    s = Staged(spark, base_dir)
+    return log_patterns.mine_patterns(s.raw.syslog_event, _scoped_once(s))
+
+
 # ----------------------------------------------------------------- checks ---
 
 SOURCE_TABLE_OF = {

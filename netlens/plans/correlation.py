@@ -256,16 +256,13 @@ def precursor_device_health(
     )
 
 
-def incident_device_health(
-    staged_incidents: DataFrame,
-    staged_devices: DataFrame,
-    staged_health: DataFrame,
-    params: Params = DEFAULTS,
-) -> DataFrame:
-    """One row per in-scope incident with its device's health before it opened (NULLs when none)."""
-    inc = in_scope_incidents(staged_incidents, staged_devices, params.severities)
-    health = precursor_device_health(inc, staged_health, params.lookback_hours)
-    return inc.select("incident_number", "device_id", "opened_ts").join(health, "incident_number", "left")
+def incident_device_health(incidents: DataFrame, staged_health: DataFrame, params: Params = DEFAULTS) -> DataFrame:
+    """One row per in-scope incident with its device's health before it opened (NULLs when none).
+
+    ``incidents`` are read twice, so pass a stored table.
+    """
+    health = precursor_device_health(incidents, staged_health, params.lookback_hours)
+    return incidents.select("incident_number", "device_id", "opened_ts").join(health, "incident_number", "left")
 
 
 def change_overlap(incidents: DataFrame, staged_devices: DataFrame, staged_changes: DataFrame) -> DataFrame:
@@ -337,26 +334,24 @@ def incident_correlation(
 
 
 def lookback_sweep(
-    staged_incidents: DataFrame,
-    staged_devices: DataFrame,
+    incidents: DataFrame,
     staged_interfaces: DataFrame,
     staged_polls: DataFrame,
     staged_syslog: DataFrame,
     lookbacks: tuple[int, ...] = (1, 2, 4),
-    severities: tuple[str, ...] = DEFAULTS.severities,
     elevated_utilization_pct: float = DEFAULTS.elevated_utilization_pct,
 ) -> DataFrame:
     """Precursor context for several lookback lengths, computed in one pass.
 
     One row per (lookback_hours, in-scope incident); context columns are
-    NULL, counts included, when the window holds nothing.
+    NULL, counts included, when the window holds nothing. ``incidents`` are
+    read three times, so pass a stored table.
     """
-    inc = in_scope_incidents(staged_incidents, staged_devices, severities)
-    grid = inc.select(
+    grid = incidents.select(
         F.explode(F.array(*[F.lit(h) for h in lookbacks])).alias("lookback_hours"), "incident_number"
     )
-    tel = precursor_telemetry(inc, staged_interfaces, staged_polls, lookbacks=list(lookbacks))
-    sys = precursor_syslog(inc, staged_syslog, lookbacks=list(lookbacks))
+    tel = precursor_telemetry(incidents, staged_interfaces, staged_polls, lookbacks=list(lookbacks))
+    sys = precursor_syslog(incidents, staged_syslog, lookbacks=list(lookbacks))
     key = ["lookback_hours", "incident_number"]
     out = grid.join(tel, key, "left").join(sys, key, "left")
     return out.select(

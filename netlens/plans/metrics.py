@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.timeutil import MICROS_PER_HOUR, floor_to, epoch_micros, from_epoch_micros, iso_week_start
+from netlens.sources.lake import store_temporary
 
 # Simple metrics: name -> builder of its aggregate Column (built on use, so
 # importing this module needs no active session).
@@ -125,6 +126,7 @@ def gap_filled_hourly(mart: DataFrame, spine: DataFrame, metric: str = "peak_uti
     hourly = mart.groupBy(F.col("metric_hour").alias("date_hour")).agg(
         SIMPLE[metric]().alias(metric), F.lit(True).alias("hour_has_data")
     )
+    hourly = store_temporary(hourly, "hourly-metric")  # one row an hour, read for its bounds and its values
     bounds = hourly.agg(F.min("date_hour").alias("_lo"), F.max("date_hour").alias("_hi"))
     hours = spine.join(bounds, (F.col("date_hour") >= F.col("_lo")) & (F.col("date_hour") <= F.col("_hi"))).select(
         "date_hour"
