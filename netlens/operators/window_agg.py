@@ -194,6 +194,8 @@ def window_aggregate(
         .join(touched, [*key, "_cb"], "left_semi")
         .drop("_cb", "_ts")
     )
+    # Buckets and edges both read these few events; stored, the event table is read once.
+    ev = store_temporary(ev, "window-events")
 
     def partials(prefix: str = "_m") -> list[Column]:
         return [_PARTIAL[m.kind](F.col(f"{prefix}{i}")).alias(f"_p{i}") for i, m in enumerate(measures)]
