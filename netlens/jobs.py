@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from netlens.config import DEFAULTS, Params
 from netlens.operators.quality import Check, run_checks
-from netlens.plans import availability, capacity, checks, correlation, cube, incident_risk, incremental, inventory, landing, log_patterns, metrics, reports, resolver, reviews, rollup, staging, telemetry_gaps
+from netlens.plans import availability, capacity, checks, correlation, cube, incident_risk, incremental, inventory, landing, log_patterns, metrics, reports, resolver, reviews, rollup, staging, suggestions, telemetry_gaps, timelines
 from netlens.plans.context import Staged
 from netlens.plans.spine import time_spine
 from netlens.sources.lake import files_state, new_run_dir, store_temporary, table_exists, temporary_dir, upsert_changes, write_table
@@ -723,6 +723,24 @@ def mine_log_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_patterns.mine_patterns(s.raw.syslog_event, _scoped_once(s))
 
 
+def build_incident_timelines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each resolved severe incident, what happened on its device from an hour before it opened until it was resolved."""
+    s = Staged(spark, base_dir)
+    matched = resolver.resolve(s.incident, s.device, keep=("opened_ts", "resolved_ts", "incident_severity")).where("is_resolved")
+    incidents = store_temporary(matched, "matched-incidents")
+    changes = resolver.resolve_changes(s.change, s.device, reviews.CHANGE_ATTRIBUTES)
+    happened = timelines.happenings(s.syslog, s.polls, s.interface, changes, incidents, reviews.reboots(s.raw.device_health_5m))
+    return timelines.incident_timelines(incidents.where(F.col("incident_severity").isin(list(DEFAULTS.severities))), happened)
+
+
+def suggest_incident_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices that unmatched incidents may mean, for a person to confirm: typing errors and former names are allowed for."""
+    s = Staged(spark, base_dir)
+    unmatched = resolver.resolve(s.incident, s.device, keep=("cmdb_ci_raw", "short_description")).where("not is_resolved")
+    names = suggestions.device_names(s.raw.device, s.raw.device_export)
+    return suggestions.suggest_devices(store_temporary(unmatched, "unmatched-incidents"), names, s.raw.device)
+
+
 # ----------------------------------------------------------------- checks ---
 
 SOURCE_TABLE_OF = {
