@@ -189,9 +189,10 @@ def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns.
 
     The verdicts are a thin table; rows find theirs by id and a hash of content.
+    Further columns may have any name.
     """
-    content = lambda: F.xxhash64("text", *GROUP)
-    statistics = stored(text_statistics(docs, ["doc_id", *GROUP, content().alias("content")]), "quality-statistics")
-    judged = stored(judge(statistics, fit(statistics)).select(F.col("doc_id").alias("_doc_id"), F.col("content").alias("_content"), "kept"), "quality-verdicts")
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (content() == F.col("_content"))
-    return docs.join(judged.where("not kept"), same, "left_anti")
+    content = F.xxhash64("text", *GROUP).alias("content")
+    statistics = stored(text_statistics(docs, ["doc_id", *GROUP, content]), "quality-statistics")
+    rejected = stored(judge(statistics, fit(statistics)).select("doc_id", "content", "kept"), "quality-verdicts").where("not kept")
+    same = docs["doc_id"].eqNullSafe(rejected["doc_id"]) & (F.xxhash64(docs["text"], *(docs[c] for c in GROUP)) == rejected["content"])
+    return docs.join(rejected, same, "left_anti")

@@ -108,11 +108,15 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by id and a hash of the text, so different texts that
     share an id are judged each by its own component. Of repeated rows one
-    stays. Documents without an id stay.
+    stays. Documents without an id stay. Further columns may have any name.
     """
-    docs = docs.withColumn("_content", F.xxhash64("text"))
+    content = "_content"
+    while content in (c.lower() for c in docs.columns):
+        content += "_"
+    docs = docs.withColumn(content, F.xxhash64("text"))
     first = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "_content"))
-    others = _grouped(docs, ["doc_id", "_content"], first).where("doc_id != component_id.doc_id or doc_id is not null and _content != component_id._content")
-    dropped = stored(others.select(F.col("doc_id").alias("_dropped_id"), F.col("_content").alias("_dropped_content")).distinct(), "simhash-dropped")
-    kept = docs.join(dropped, (F.col("doc_id") == F.col("_dropped_id")) & (F.col("_content") == F.col("_dropped_content")), "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id", "_content"]).union(kept.where("doc_id is null")).drop("_content")
+    grouped = _grouped(docs.select("doc_id", "text", F.col(content).alias("_content")), ["doc_id", "_content"], first)
+    others = grouped.where("doc_id != component_id.doc_id or doc_id is not null and _content != component_id._content")
+    dropped = stored(others.select("doc_id", "_content").distinct(), "simhash-dropped")
+    kept = docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & (docs[content] == dropped["_content"]), "left_anti")
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id", content]).union(kept.where("doc_id is null")).drop(content)
