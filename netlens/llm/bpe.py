@@ -162,7 +162,7 @@ class Encoder:
             words += own
             n_words.append(len(own))
         packed, ends = self._words([w.encode() for w in words])
-        ends = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(n_words)))] * 4
+        ends = np.concatenate(([0], ends))[np.cumsum([0, *n_words])] * 4
         out = [packed[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
         for i, ids in apart.items():
             out[i] = ids

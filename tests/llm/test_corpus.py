@@ -70,6 +70,12 @@ def test_bpe_equals_the_library_and_decodes_exactly(odd, nothing):
     assert bpe.round_trip(nothing, vocabulary()).count() == 0
 
 
+def test_texts_without_new_words_are_encoded():
+    encoder = bpe.Encoder(bpe.Vocabulary(vocabulary()))
+    first = list(encoder.texts(["the quiet harbour"]))
+    assert list(encoder.texts(["the quiet harbour"])) == first and list(encoder.texts([])) == []
+
+
 def test_lexicon_finds_exactly_its_words(tmp_path):
     entries = {w.encode(): [i, i + 1][: 1 + i % 2] for i, w in enumerate(sorted(set(WORDS)))}
     (tmp_path / "lexicon").write_bytes(compile_lexicon(entries))
