@@ -28,9 +28,7 @@ from netlens.llm.lexicon import Lexicon, compile_lexicon
 from netlens.llm.storage import write_shared_file
 from netlens.llm.words import PLAIN, SPACE, Memo, byte_characters
 
-#: Texts that the lexicon is made from, about. It only saves work: all texts are encoded whole, and the same with any lexicon.
-SAMPLED_TEXTS = 20_000
-#: Characters of those texts that a word must account for: at most 1 / SHARE words do.
+#: Share of all texts' characters that a word of the lexicon accounts for: at most 1 / SHARE words do.
 SHARE = 1e-5
 #: Bytes of the longest words that are merged together with others, and how many words are: few enough to stay in a processor's cache.
 WIDEST, TOGETHER = 40, 4096
@@ -210,9 +208,8 @@ def _encoder(vocabulary: str, lexicon: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, share: float = SHARE) -> DataFrame:
-    """(word, n): runs of letters that make up at least ``share`` of the characters of about SAMPLED_TEXTS texts."""
-    part = min(1.0, SAMPLED_TEXTS / max(docs.count(), 1))
-    texts = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < part * (1 << 30))
+    """(word, n): runs of letters that make up at least ``share`` of the characters of all texts."""
+    texts = docs.select("text")
     total = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r" ?\p{L}+"), F.lit(0))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * F.length("word") >= share * total)

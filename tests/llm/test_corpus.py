@@ -76,6 +76,11 @@ def test_texts_without_new_words_are_encoded():
     assert list(encoder.texts(["the quiet harbour"])) == first and list(encoder.texts([])) == []
 
 
+def test_frequent_words_are_counted_in_all_texts(spark):
+    texts = spark.range(30_000).select(F.concat(F.lit("harbour "), F.col("id").cast("string")).alias("text"))
+    assert [tuple(row) for row in bpe.frequent_words(texts).collect()] == [("harbour", 30_000)]
+
+
 def test_lexicon_finds_exactly_its_words(tmp_path):
     entries = {w.encode(): [i, i + 1][: 1 + i % 2] for i, w in enumerate(sorted(set(WORDS)))}
     (tmp_path / "lexicon").write_bytes(compile_lexicon(entries))
