@@ -142,3 +142,11 @@ def test_interval_aggregate_equals_direct_filter(spark):
         if hit:
             want[pid] = (len(hit), max(hit))
     assert got == want
+
+
+def test_buckets_of_windows_and_intervals_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame([("k", T0, T0 + dt.timedelta(hours=4))], "k string, a timestamp_ntz, b timestamp_ntz")
+    count = [Measure("n", "count", F.lit(1))]
+    windows = rows.select(F.lit(1).alias("w"), "k", "a", "b")
+    window_aggregate(rows.select("k", "a"), windows, key=["k"], event_ts="a", window_id=["w"], window_start="a", window_end="b", measures=count).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
