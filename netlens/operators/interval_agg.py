@@ -90,9 +90,10 @@ def interval_aggregate(
     levels = F.array(
         *[F.struct(F.lit(j).alias("level"), floor_to(F.col("_us"), w).alias("bucket")) for j, w in enumerate(widths)]
     )
+    # Merge hints, as Spark doesn't see how many rows the buckets make and would broadcast them.
     from_buckets = (
         pt.select(*point_id, *key, F.inline(levels))
-        .join(pre, [*key, "level", "bucket"])
+        .join(pre.hint("merge"), [*key, "level", "bucket"])
         .select(*point_id, *[f"_p{i}" for i in range(len(measures))])
     )
 
@@ -110,7 +111,7 @@ def interval_aggregate(
         & ((F.col("_us") < F.col("_lo")) | (F.col("_us") >= F.col("_hi")))
     )
     from_edges = (
-        pt_edges.join(iv_edges, [*key, "bucket"]).where(inside).groupBy(*point_id).agg(*partials())
+        pt_edges.join(iv_edges.hint("merge"), [*key, "bucket"]).where(inside).groupBy(*point_id).agg(*partials())
     )
 
     return (

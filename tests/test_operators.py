@@ -150,3 +150,6 @@ def test_buckets_of_windows_and_intervals_are_not_broadcast(spark, capsys):
     windows = rows.select(F.lit(1).alias("w"), "k", "a", "b")
     window_aggregate(rows.select("k", "a"), windows, key=["k"], event_ts="a", window_id=["w"], window_start="a", window_end="b", measures=count).explain()
     assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+    points = rows.select(F.lit(1).alias("p"), "k", "a")
+    interval_aggregate(points, rows, key=["k"], point_id=["p"], point_ts="a", interval_start="a", interval_end="b", measures=count).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
