@@ -76,6 +76,11 @@ def test_texts_without_new_words_are_encoded():
     assert list(encoder.texts(["the quiet harbour"])) == first and list(encoder.texts([])) == []
 
 
+def test_texts_that_fill_a_block_are_encoded(spark):
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("harbour "), 1 << 17).alias("text"))
+    assert bpe.decode(bpe.encode(docs, vocabulary()), vocabulary()).first()["text"] == "harbour " * (1 << 17)
+
+
 def test_frequent_words_are_counted_in_all_texts(spark):
     texts = spark.range(30_000).select(F.concat(F.lit("harbour "), F.col("id").cast("string")).alias("text"))
     assert [tuple(row) for row in bpe.frequent_words(texts).collect()] == [("harbour", 30_000)]
