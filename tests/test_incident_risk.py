@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import data_root
 from frames import rows_of
 from pyspark.ml import PipelineModel
 from test_jobs import TABLES, _poll, _write
@@ -48,7 +47,7 @@ def test_nothing_to_learn_from_gives_equal_scores(spark, tmp_path):
 
 
 def test_later_hours_with_incidents_rank_higher(spark, tmp_path):
-    folder = os.path.join(data_root(), "sf0.1")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     if not os.path.isdir(folder):
         pytest.skip("sf0.1 tables not present")
     rows = jobs.predict_device_incidents(spark, folder, str(tmp_path)).collect()
