@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from netlens.functions.timeutil import truncate_hour
 from netlens.plans import rollup, staging
-from netlens.sources.lake import store_temporary, stored_rows, table_exists, temporary_dir, upsert_table
+from netlens.sources.lake import store_temporary, stored_rows, table_exists, temporary_dir, upsert_table, upserted_rows
 from netlens.sources.schemas import SOURCE_SCHEMAS
 
 POLLS = "interface_metric_5m"
@@ -45,14 +45,19 @@ def landed_polls(spark: SparkSession, path: str) -> DataFrame:
 def _touched(spark: SparkSession, path: str, delivery: str) -> tuple[DataFrame, list]:
     """The (interface_id, metric_hour) pairs of a landed delivery and the dates they lie on."""
     own = spark.read.schema(LANDED_SCHEMA).parquet(path).where(F.col("delivery") == delivery)
-    pairs = own.select("interface_id", truncate_hour("metric_ts").alias("metric_hour")).distinct()
-    return pairs, [row[0] for row in own.select("metric_date").distinct().collect()]
+    pairs = store_temporary(own.select("interface_id", truncate_hour("metric_ts").alias("metric_hour")).distinct(), "touched-pairs")
+    return pairs, [row[0] for row in pairs.select(F.col("metric_hour").cast("date")).distinct().collect()]
 
 
 def touched_hours(polls: DataFrame, pairs: DataFrame, dates: list) -> DataFrame:
-    """The hourly rollup of ``pairs`` over landed polls, of which only ``dates`` are read."""
-    own = polls.where(F.col("metric_date").isin(dates)).withColumn("metric_hour", truncate_hour("metric_ts"))
-    return rollup.interface_hourly(own.join(pairs, ["interface_id", "metric_hour"], "left_semi"))
+    """The hourly rollup of ``pairs``, which are distinct, over landed polls, of which only ``dates`` are read.
+
+    Polls of hours that no pair has are dropped first. The others are added up
+    before they meet the pairs, so hours are shuffled and not single polls.
+    """
+    hours = F.broadcast(pairs.select("metric_hour").distinct())
+    own = polls.where(F.col("metric_date").isin(dates)).withColumn("metric_hour", truncate_hour("metric_ts")).join(hours, "metric_hour", "left_semi")
+    return rollup.interface_hourly(own).join(pairs, ["interface_id", "metric_hour"]).select(*rollup.HOURLY_COLUMNS)
 
 
 def applied_deliveries(spark: SparkSession, store: str) -> DataFrame:
@@ -74,16 +79,12 @@ def apply_delivery(spark: SparkSession, store: str, delivery: str, raw_polls: Da
     land_polls(raw_polls, landed, delivery)
     pairs, dates = _touched(spark, landed, delivery)
     hourly = store_temporary(touched_hours(landed_polls(spark, landed), pairs, dates), "touched-hours")
-    updates = {TABLES[0]: hourly, TABLES[1]: store_temporary(rollup.interface_performance(hourly, staged_interfaces, dimension), "touched-hours")}
+    updates = {TABLES[0]: hourly, TABLES[1]: rollup.interface_performance(hourly, staged_interfaces, dimension)}
     rows = []
     for name, changed in updates.items():
-        target = os.path.join(store, name)
-        before, n = stored_rows(spark, target), changed.count()
-        if n:
-            upsert_table(
-                spark, target, changed, ["interface_id", "metric_hour"], "metric_date", temporary_dir(spark, "delivery-work"), ["metric_hour", "interface_id"],
-                key_determines_partition=True,
-            )
-        after = stored_rows(spark, target)
+        target, work = os.path.join(store, name), temporary_dir(spark, "delivery-work")
+        before = stored_rows(spark, target)
+        upsert_table(spark, target, changed, ["interface_id", "metric_hour"], "metric_date", work, ["metric_hour", "interface_id"], key_determines_partition=True)
+        after, n = stored_rows(spark, target), upserted_rows(spark, work)
         rows.append((delivery, name, after - before, n - (after - before), after))
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(store, "deliveries"))

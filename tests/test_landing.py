@@ -51,3 +51,13 @@ def test_refreshes_and_repairs_read_only_the_dates_they_need(spark, tmp_path, ca
         df.explain("formatted")
         assert any("PartitionFilters" in line and "metric_date" in line for line in capsys.readouterr().out.splitlines())
     assert incremental.polls_since(polls, _at(80)).count() == 4
+
+
+def test_polls_are_added_up_before_they_meet_the_touched_hours(spark, tmp_path, capsys):
+    landing.land_polls(_frame(spark, [_poll("IF-1", _at(h / 4), 1.0) for h in range(12)] + [_poll("IF-2", _at(0), 1.0)]), str(tmp_path / "polls"), "a")
+    pairs = spark.createDataFrame([("IF-1", _at(1))], "interface_id string, metric_hour timestamp_ntz")
+    hours = landing.touched_hours(landing.landed_polls(spark, str(tmp_path / "polls")), pairs, [_at(0).date()])
+    hours.explain()
+    plan = capsys.readouterr().out  # from the last step to the first
+    assert -1 < plan.index("Join [interface_id") < plan.index("HashAggregate(keys=[interface_id")
+    assert [(r["interface_id"], r["metric_hour"], r["poll_count"]) for r in hours.collect()] == [("IF-1", _at(1), 4)]
